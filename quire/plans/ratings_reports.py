@@ -242,3 +242,57 @@ def approx_rating_median_per_movie(spark: SparkSession, data_dir: str) -> DataFr
 def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films holding at least 1% of the rows that name a film, with their counts."""
     return heavy_hitters(_ratings(spark, data_dir), "movie_id", 0.01, "n_estimate")
+
+
+def _upsert_input(df: DataFrame) -> DataFrame:
+    return R.valid(df.select(*RATING_COLS)).where(F.col("ts").isNotNull())
+
+
+def merge_latest(spark: SparkSession, store: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge one batch of rating events into the current-rating table at ``store``.
+
+    Only valid rows with a ``ts`` take part.  Per ``(user_id, movie_id)`` the
+    table keeps the row with the greatest ``ts``, then ``received_at``, then
+    ``rating``, and ``n_events`` counts the events merged so far.  A batch
+    id already in the commit log is skipped, so merging a batch again
+    changes nothing.
+    """
+    from quire.plans import snapshots as S
+
+    log = S.merge_log(spark, store)
+    last = S.last_snapshot(spark, store)
+    if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        return S.read_snapshot(spark, store, last)
+    events = _upsert_input(batch)
+    if last is not None:
+        events = S.read_snapshot(spark, store, last).unionByName(
+            events.withColumn("n_events", F.lit(1).cast("bigint"))
+        )
+    table = R.latest_per_pair(events)
+    units = spark.createDataFrame([(batch_id,)], "batch_id string")
+    return S.read_snapshot(spark, store, S.commit(store, table, units, last))
+
+
+def ratings_upsert_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the feed, then the personal ratings, then the personal ratings again."""
+    store = store or scratch_path(spark, "current-ratings")
+    merge_latest(spark, store, _ratings(spark, data_dir), "ratings")
+    personal = read_table(spark, data_dir, "personal_ratings")
+    merge_latest(spark, store, personal, "personal_ratings")
+    return merge_latest(spark, store, personal, "personal_ratings")
+
+
+RATINGS_UPSERT_LATEST_SQL = f"""
+WITH u AS (
+  SELECT user_id, movie_id, rating, ts, received_at FROM ratings
+  WHERE {VALID_RATING_SQL} AND ts IS NOT NULL
+  UNION ALL
+  SELECT user_id, movie_id, rating, ts, received_at FROM personal_ratings
+  WHERE {VALID_RATING_SQL} AND ts IS NOT NULL)
+SELECT user_id, movie_id, rating, ts, received_at, n_events
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                   ORDER BY ts DESC, received_at DESC, rating DESC) AS rn,
+             count(*) OVER (PARTITION BY user_id, movie_id) AS n_events
+      FROM u)
+WHERE rn = 1
+"""

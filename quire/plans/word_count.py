@@ -4,26 +4,20 @@
 folder, split lines into space-separated tokens, count each token and write
 ``(word,n)`` lines into a new folder.
 
-``merge_files`` keeps a stored count table up to date as files arrive.  The
-store is a folder with
-
-* ``snapshots/<k>/``: the full ``word, n`` table after the k-th merge, and
-* ``merged/``: a log of ``path, snapshot`` for every file merged so far.
-
-A merge counts only files absent from the log, writes the next snapshot and
-then appends its files to the log.  The log append is the commit: a merge
-that stopped before it is simply redone (the half-written snapshot is
-overwritten), and a merge of files already logged adds nothing.
+``merge_files`` keeps a stored count table up to date as files arrive: a
+snapshot store (:mod:`quire.plans.snapshots`) whose commit log lists every
+merged file.  A merge counts only files absent from the log, so rerunning
+it, or restarting one that stopped midway, adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quire.operators.joins import broadcast_if_small
 from quire.operators.words import word_count as count_words
+from quire.plans import snapshots as S
 from quire.sources.text import read_lines, write_counts
 
 
@@ -40,20 +34,12 @@ def word_count(spark: SparkSession, source: str, target: str | None = None) -> D
     return counts
 
 
-def _log(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{store}/merged")
-    except AnalysisException:
-        return None
-
-
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
     """The committed ``word, n`` table of a store (empty before the first merge)."""
-    log = _log(spark, store)
-    last = log.agg(F.max("snapshot")).first()[0] if log is not None else None
+    last = S.last_snapshot(spark, store)
     if last is None:
         return spark.createDataFrame([], "word string, n bigint")
-    return spark.read.parquet(f"{store}/snapshots/{last}")
+    return S.read_snapshot(spark, store, last)
 
 
 def merge_files(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
@@ -61,19 +47,16 @@ def merge_files(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
 
     Returns the committed table after the merge.
     """
-    log = _log(spark, store)
-    last = log.agg(F.max("snapshot")).first()[0] if log is not None else None
+    log = S.merge_log(spark, store)
+    last = S.last_snapshot(spark, store)
     if log is not None:
         done = log.select("path").distinct()
         lines = lines.join(broadcast_if_small(done), "path", "left_anti")
     new_paths = lines.select("path").distinct()
     if new_paths.limit(1).count() == 0:
         return current_counts(spark, store)
-    nxt = 0 if last is None else last + 1
-    batch = count_words(lines)
+    table = count_words(lines)
     if last is not None:
-        previous = spark.read.parquet(f"{store}/snapshots/{last}")
-        batch = previous.unionByName(batch).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-    batch.write.mode("overwrite").parquet(f"{store}/snapshots/{nxt}")
-    new_paths.withColumn("snapshot", F.lit(nxt)).write.mode("append").parquet(f"{store}/merged")
-    return spark.read.parquet(f"{store}/snapshots/{nxt}")
+        previous = S.read_snapshot(spark, store, last)
+        table = previous.unionByName(table).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+    return S.read_snapshot(spark, store, S.commit(store, table, new_paths, last))
