@@ -49,7 +49,9 @@ def random_split(
     One pass over the data labels every row; the assignment repeats for the
     same data, partitioning and seed.
     """
-    u = F.rand(seed)
+    # The draw is made once per row in its own column: every reference to
+    # rand() in an expression would draw again.
+    u = F.col("_draw")
     total = float(sum(weights))
     label = F.lit(SPLIT_NAMES[len(weights) - 1])
     cum = 0.0
@@ -59,7 +61,7 @@ def random_split(
         edges.append((name, cum))
     for name, upper in reversed(edges[:-1]):
         label = F.when(u < upper, F.lit(name)).otherwise(label)
-    return df.withColumn("split", label)
+    return df.withColumn("_draw", F.rand(seed)).withColumn("split", label).drop("_draw")
 
 
 def parts(labelled: DataFrame) -> dict[str, DataFrame]:
