@@ -131,28 +131,44 @@ def best_candidate(
     return winner
 
 
-def seen_flags(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Add ``user_seen`` and ``movie_seen``: does each id occur in ``train``?
+def unseen_ids(labelled: DataFrame, key: str) -> DataFrame:
+    """Ids of ``key`` that occur only outside the train split.
 
-    Training ids are de-duplicated first; each id set is broadcast only
-    when its size is checked to be small, otherwise the joins shuffle and
-    adaptive execution splits a hot film's partition.
+    One hash aggregate per id (map-side combined, so a hot film costs one
+    row per task) keeps the ids without a training row; these are few even
+    when the ids themselves are many.
     """
-    users = train.select("user_id").distinct().withColumn("user_seen", F.lit(True))
-    movies = train.select("movie_id").distinct().withColumn("movie_seen", F.lit(True))
-    out = rows.join(broadcast_if_small(users), "user_id", "left").join(
-        broadcast_if_small(movies), "movie_id", "left"
+    is_train = (F.col("split") == "train").cast("int")
+    return (
+        labelled.groupBy(key)
+        .agg(F.max(is_train).alias("_trained"))
+        .where(F.col("_trained") == 0)
+        .select(key)
     )
-    return out.withColumn("user_seen", F.coalesce("user_seen", F.lit(False))).withColumn(
-        "movie_seen", F.coalesce("movie_seen", F.lit(False))
+
+
+def seen_flags(labelled: DataFrame) -> DataFrame:
+    """Held-out rows with ``user_seen`` and ``movie_seen``: does each id occur in train?
+
+    The rows are joined with the small sets of unseen ids, not with every
+    training id; each set is broadcast only after its size is checked.
+    """
+    held = labelled.where(F.col("split") != "train")
+    cold_users = unseen_ids(labelled, "user_id").withColumn("_cold_user", F.lit(True))
+    cold_movies = unseen_ids(labelled, "movie_id").withColumn("_cold_movie", F.lit(True))
+    out = held.join(broadcast_if_small(cold_users), "user_id", "left").join(
+        broadcast_if_small(cold_movies), "movie_id", "left"
+    )
+    return (
+        out.withColumn("user_seen", F.col("_cold_user").isNull())
+        .withColumn("movie_seen", F.col("_cold_movie").isNull())
+        .drop("_cold_user", "_cold_movie")
     )
 
 
 def cold_start_counts(labelled: DataFrame) -> DataFrame:
     """Validation and test rows whose user, film, or either is absent from train."""
-    train = labelled.where(F.col("split") == "train")
-    held = labelled.where(F.col("split").isin("validation", "test"))
-    flagged = seen_flags(held, train)
+    flagged = seen_flags(labelled)
     return flagged.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(~F.col("user_seen")).alias("n_cold_user"),
@@ -163,10 +179,8 @@ def cold_start_counts(labelled: DataFrame) -> DataFrame:
 
 def training_mean_baseline(labelled: DataFrame) -> DataFrame:
     """RMSE of always predicting the training mean, on all and on scored rows."""
-    train = labelled.where(F.col("split") == "train")
-    m = train.agg(F.avg("rating")).first()[0]
-    held = labelled.where(F.col("split").isin("validation", "test"))
-    flagged = seen_flags(held, train)
+    m = labelled.where(F.col("split") == "train").agg(F.avg("rating")).first()[0]
+    flagged = seen_flags(labelled)
     sq = F.pow(F.lit(m) - F.col("rating"), 2)
     scored = F.col("user_seen") & F.col("movie_seen")
     return flagged.groupBy("split").agg(

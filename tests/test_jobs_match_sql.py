@@ -27,6 +27,8 @@ JOBS = [
     (catalogue, "table_save"),
     (catalogue, "table_replace"),
     (catalogue, "filter_like"),
+    (catalogue, "project_columns"),
+    (catalogue, "table_drop"),
     (evaluation, "hash_split"),
     (evaluation, "cold_start_counts"),
     (evaluation, "training_mean_baseline"),
