@@ -260,17 +260,17 @@ def merge_latest(spark: SparkSession, store: str, batch: DataFrame, batch_id: st
     from quire.plans import snapshots as S
 
     log = S.merge_log(spark, store)
-    last = S.last_snapshot(spark, store)
+    last = S.last_commit(spark, store)
     if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return S.read_snapshot(spark, store, last)
+        return spark.read.parquet(last[1])
     events = _upsert_input(batch)
     if last is not None:
-        events = S.read_snapshot(spark, store, last).unionByName(
+        events = spark.read.parquet(last[1]).unionByName(
             events.withColumn("n_events", F.lit(1).cast("bigint"))
         )
     table = R.latest_per_pair(events)
     units = spark.createDataFrame([(batch_id,)], "batch_id string")
-    return S.read_snapshot(spark, store, S.commit(store, table, units, last))
+    return spark.read.parquet(S.commit(store, table, units, None if last is None else last[0]))
 
 
 def ratings_upsert_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

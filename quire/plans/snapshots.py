@@ -2,18 +2,22 @@
 
 A store folder holds
 
-* ``snapshots/<k>/``: the full table after the k-th merge, and
+* ``snapshots/<k>-<attempt>/``: the full table after the k-th merge, one
+  folder per attempt, and
 * ``merged/``: one row per merged unit (a file, a batch) with the snapshot
-  that took it in.
+  number and the folder that took it in.
 
-A merge writes snapshot ``k+1`` first and appends its units to the log
-second; the log append is the commit.  A merge stopped before the commit
-is redone from scratch (its half-written snapshot is overwritten), and
-units already in the log are never merged again.
+A merge writes its snapshot into a new folder first and appends its units
+to the log second; the log append is the commit.  A merge stopped before the
+commit leaves an unused folder behind and is redone into a new one; nothing
+already written is ever deleted or overwritten, and units already in the log
+are never merged again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,18 +31,34 @@ def merge_log(spark: SparkSession, store: str) -> DataFrame | None:
         return None
 
 
-def last_snapshot(spark: SparkSession, store: str) -> int | None:
+def last_commit(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """Number and folder of the newest committed snapshot, or None."""
     log = merge_log(spark, store)
-    return None if log is None else log.agg(F.max("snapshot")).first()[0]
+    if log is None:
+        return None
+    row = log.agg(F.max(F.struct("snapshot", "folder")).alias("last")).first()["last"]
+    return None if row is None else (row["snapshot"], row["folder"])
+
+
+def last_snapshot(spark: SparkSession, store: str) -> int | None:
+    last = last_commit(spark, store)
+    return None if last is None else last[0]
+
 
+def read_last(spark: SparkSession, store: str) -> DataFrame | None:
+    last = last_commit(spark, store)
+    return None if last is None else spark.read.parquet(last[1])
 
-def read_snapshot(spark: SparkSession, store: str, k: int) -> DataFrame:
-    return spark.read.parquet(f"{store}/snapshots/{k}")
 
+def commit(store: str, table: DataFrame, units: DataFrame, previous: int | None) -> str:
+    """Write ``table`` as the next snapshot, then log ``units`` as merged into it.
 
-def commit(store: str, table: DataFrame, units: DataFrame, previous: int | None) -> int:
-    """Write ``table`` as the next snapshot, then log ``units`` as merged into it."""
+    Returns the folder of the new snapshot.
+    """
     nxt = 0 if previous is None else previous + 1
-    table.write.mode("overwrite").parquet(f"{store}/snapshots/{nxt}")
-    units.withColumn("snapshot", F.lit(nxt)).write.mode("append").parquet(f"{store}/merged")
-    return nxt
+    folder = f"{store}/snapshots/{nxt}-{uuid.uuid4().hex}"
+    table.write.mode("errorifexists").parquet(folder)
+    units.withColumn("snapshot", F.lit(nxt)).withColumn("folder", F.lit(folder)).write.mode(
+        "append"
+    ).parquet(f"{store}/merged")
+    return folder

@@ -36,10 +36,10 @@ def word_count(spark: SparkSession, source: str, target: str | None = None) -> D
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
     """The committed ``word, n`` table of a store (empty before the first merge)."""
-    last = S.last_snapshot(spark, store)
-    if last is None:
+    current = S.read_last(spark, store)
+    if current is None:
         return spark.createDataFrame([], "word string, n bigint")
-    return S.read_snapshot(spark, store, last)
+    return current
 
 
 def merge_files(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def merge_files(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
     Returns the committed table after the merge.
     """
     log = S.merge_log(spark, store)
-    last = S.last_snapshot(spark, store)
+    last = S.last_commit(spark, store)
     if log is not None:
         done = log.select("path").distinct()
         lines = lines.join(broadcast_if_small(done), "path", "left_anti")
@@ -57,6 +57,7 @@ def merge_files(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
         return current_counts(spark, store)
     table = count_words(lines)
     if last is not None:
-        previous = S.read_snapshot(spark, store, last)
+        previous = spark.read.parquet(last[1])
         table = previous.unionByName(table).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-    return S.read_snapshot(spark, store, S.commit(store, table, new_paths, last))
+    folder = S.commit(store, table, new_paths, None if last is None else last[0])
+    return spark.read.parquet(folder)

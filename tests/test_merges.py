@@ -18,7 +18,7 @@ def test_merge_files_is_idempotent_and_restartable(spark, tmp_path):
     new = [("b.txt", "y z"), ("c.txt", "")]
     merge_files(spark, store, _lines(spark, old))
     # A merge that wrote its snapshot but stopped before the commit.
-    snapshots.read_snapshot(spark, store, 0).write.mode("overwrite").parquet(f"{store}/snapshots/1")
+    snapshots.read_last(spark, store).write.parquet(f"{store}/snapshots/1-stopped")
     merge_files(spark, store, _lines(spark, new))
     got = merge_files(spark, store, _lines(spark, old + new))
     want = word_count(_lines(spark, old + new))
@@ -28,7 +28,6 @@ def test_merge_files_is_idempotent_and_restartable(spark, tmp_path):
 
 def test_merge_latest_keeps_newest_and_skips_repeated_batches(spark, tmp_path):
     store = str(tmp_path / "latest")
-    schema = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp"
     a = spark.sql(
         "SELECT * FROM VALUES (1L, 10L, 3.0D, 100L, TIMESTAMP'2020-01-01 00:00:00'),"
         " (1L, 10L, 4.0D, 200L, TIMESTAMP'2020-01-02 00:00:00'),"
@@ -36,7 +35,6 @@ def test_merge_latest_keeps_newest_and_skips_repeated_batches(spark, tmp_path):
         " (2L, 10L, 9.0D, 300L, TIMESTAMP'2020-01-03 00:00:00')"
         " AS t(user_id, movie_id, rating, ts, received_at)"
     )
-    b = spark.createDataFrame([(1, 10, 2.0, 200, None)], schema).where("received_at IS NULL")
     b = spark.sql(
         "SELECT * FROM VALUES (1L, 10L, 5.0D, 200L, TIMESTAMP'2020-01-05 00:00:00')"
         " AS t(user_id, movie_id, rating, ts, received_at)"
@@ -47,3 +45,17 @@ def test_merge_latest_keeps_newest_and_skips_repeated_batches(spark, tmp_path):
     assert len(rows) == 1
     r = rows[0]
     assert (r.user_id, r.movie_id, r.rating, r.ts, r.n_events) == (1, 10, 5.0, 200, 4)
+
+
+def test_committed_rows_count_a_replayed_batch_once(spark, tmp_path):
+    from quire.streaming.sinks import committed_rows, new_attempt, record_commit
+
+    folder = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "k bigint, v string")
+    for batch_id in (0, 0, 1):  # batch 0 is written and committed twice, as after a replay
+        path = new_attempt(folder, batch_id)
+        rows.write.parquet(path)
+        record_commit(spark, folder, batch_id, path)
+    rows.write.parquet(new_attempt(folder, 2))  # an attempt that never committed
+    got = committed_rows(spark, folder, "k bigint, v string").collect()
+    assert sorted(tuple(r) for r in got) == [(1, "x"), (1, "x"), (2, "y"), (2, "y")]
