@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 
 from quire.operators import evaluation as E
 from quire.operators import recommender as M
-from quire.operators.ratings import RATING_COLUMNS, preview, row_counts, valid, with_reason
-from quire.sources.parquet import read_table
+from quire.operators.ratings import preview, row_counts, valid, with_reason
 
 log = logging.getLogger(__name__)
 
@@ -113,22 +112,23 @@ PHASE_COLUMNS = (
 )
 
 
-def retrain(spark: SparkSession, data_dir: str) -> tuple[M.Candidate, DataFrame]:
-    """Search again with personal ratings appended to training; test the winner."""
+def _retrain_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     parts = splits(spark, data_dir)
     train = parts["train"].select(*FIT_COLUMNS).union(personal_rows(spark, data_dir))
-    best, rows = _search_and_test(spark, train, parts["validation"], parts["test"])
-    return best, spark.createDataFrame(rows, PHASE_COLUMNS)
+    return train, parts
 
 
 def als_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank search and test after appending personal ratings to training."""
-    return retrain(spark, data_dir)[1]
+    train, parts = _retrain_parts(spark, data_dir)
+    _, rows = _search_and_test(spark, train, parts["validation"], parts["test"])
+    return spark.createDataFrame(rows, PHASE_COLUMNS)
 
 
 def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Ten unrated catalogue films per personal user from the retrained winner."""
-    best, _ = retrain(spark, data_dir)
+    train, parts = _retrain_parts(spark, data_dir)
+    best, _ = M.search_rank(train, parts["validation"])
     personal = _read(spark, data_dir, "personal_ratings", RATINGS_SCHEMA)
     movies = _read(spark, data_dir, "movies", MOVIES_SCHEMA)
     return M.recommend(best.model, personal.select("user_id"), personal, movies, n)
@@ -164,14 +164,3 @@ def recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [("base", *r) for r in base] + [("personal", *r) for r in pers]
     return spark.createDataFrame(rows, "phase string, " + PHASE_COLUMNS)
 
-
-__all__ = [
-    "RATING_COLUMNS",
-    "als_fit",
-    "als_score",
-    "als_rank_search",
-    "als_holdout_rmse",
-    "als_retrain",
-    "recommend_top_n",
-    "recommender_run",
-]

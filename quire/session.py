@@ -35,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_DIR_KEY} is not set; a cluster job needs a shared folder for its state"
             )
         root = tempfile.mkdtemp(prefix="quire-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
+        # Spark names the registered folder with a random subfolder of root.
+        root = spark.sparkContext.getCheckpointDir() or root
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
