@@ -70,3 +70,30 @@ def test_streaming_word_count_equals_batch(spark, tmp_path):
     want = {r.word: r.n for r in word_count(record_lines(spark.createDataFrame(records, schema))).collect()}
     assert got == want
     assert got["the"] == 1 and got["The"] == 1 and got["\ufeffthe"] == 1 and got[""] == 2
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark, tmp_path):
+    # Made-up events: batch one moves event time to 12:30, so the watermark is
+    # 11:30.  In batch two a row for 10:20 falls in a window that ended at 11:00
+    # and is dropped; one for 11:00 still belongs to an open window and counts.
+    day = dt.datetime(2021, 3, 4, tzinfo=dt.timezone.utc)
+
+    def at(h, m):
+        return day + dt.timedelta(hours=h, minutes=m)
+
+    def row(h, m):
+        ts = int(at(h, m).timestamp())
+        return (1, 7, 4.0, ts, at(h, m) + dt.timedelta(seconds=5))
+
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "hourly")
+    batches = [[row(10, 5), row(10, 50), row(12, 30)], [row(10, 20), row(11, 0), row(11, 45), row(12, 40)]]
+    for rows in batches:
+        spark.createDataFrame(rows, RATINGS_SCHEMA).write.mode("append").parquet(landing)
+        S.start_upserting(S.hourly_counts(S.feed(spark, landing)), store, str(tmp_path / "ck")).awaitTermination()
+    got = {r.hour.replace(tzinfo=None): r.n for r in S.read_hourly(spark, store).collect()}
+    base = day.replace(tzinfo=None)
+    assert got == {
+        base + dt.timedelta(hours=10): 2,
+        base + dt.timedelta(hours=11): 2,
+        base + dt.timedelta(hours=12): 2,
+    }
