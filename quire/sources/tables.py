@@ -6,6 +6,8 @@ pasted into SQL text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,14 +25,21 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Drop ``name`` if it exists, then save ``df`` under it.
+    """Replace table ``name`` (if any) and its data with the rows of ``df``.
 
-    ``df`` must not read the table it replaces: its source is resolved first,
-    and the old rows are gone once the drop has run.  Running the same
-    replacement again yields the same table.
+    The rows are first written in full to a new managed table beside it;
+    only then is the old table dropped with its data and the new one renamed
+    into place.  A failed write thus leaves the old table untouched, ``df``
+    may even read the table it replaces, and a rerun, or a restart after a
+    stop at any step, ends with the same table.
     """
+    staged = f"{name}__new_{uuid.uuid4().hex[:12]}"
+    save_table(df, staged)
     drop_table(spark, name)
-    save_table(df, name)
+    spark.sql(
+        "ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:name)",
+        args={"staged": staged, "name": name},
+    )
 
 
 def query_table(spark: SparkSession, sql: str, **args) -> DataFrame:

@@ -56,3 +56,11 @@ def test_save_replace_drop(spark, works):
     drop_table(spark, name)
     drop_table(spark, name)
     assert not spark.catalog.tableExists(name)
+
+
+def test_replace_from_rows_of_the_same_table(spark, works):
+    name = f"{fresh_database(spark, 'test')}.works"
+    save_table(works, name)
+    replace_table(spark, spark.table(name).where(F.col("K").isNotNull()), name)
+    assert sorted(r.K for r in spark.table(name).collect()) == [1, 2, 2, 3, 4, 6, 7]
+    assert [t.name for t in spark.catalog.listTables(name.split(".")[0])] == ["works"]
