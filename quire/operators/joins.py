@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The size is measured with one count (``limit`` keeps the count cheap when
-    the side is large).  Above the limit the join stays a shuffle join, where
-    adaptive execution may still split skewed partitions.
+    The side is persisted while it is counted, so the join that follows
+    reads the measured rows instead of computing them again; the cache is
+    kept only when the side is small, and so bounded by ``max_rows``.
+    Above the limit the join stays a shuffle join, where adaptive execution
+    may still split skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
