@@ -149,10 +149,15 @@ def user_activity(ratings: DataFrame) -> DataFrame:
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
-    """``rating, n, share`` over valid rows; the tiny result is normalised in one task."""
+    """``rating, n, share`` over valid rows.
+
+    Off-grid values are rows of their own, so the number of distinct values
+    is not bounded by construction; the total is therefore taken as one
+    number rather than by a window that would gather every value in one task.
+    """
     counts = valid(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
-    return counts.select("rating", "n", (F.col("n") / total).alias("share"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.select("rating", "n", (F.col("n") / F.lit(float(total))).alias("share"))
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
