@@ -1,7 +1,7 @@
 """Recommender jobs: fit, score, tune the rank, test, retrain with personal ratings.
 
 All jobs use the valid rows of ``ratings`` split by the seeded id hash
-(60/20/20) and the reference settings: 5 iterations, regularization 0.1,
+(60/20/20) and fixed settings: 5 iterations, regularization 0.1,
 seed 1222121193, ranks 4, 8 and 12.  Personal ratings are appended to the
 training rows only; validation and test rows never change.
 """

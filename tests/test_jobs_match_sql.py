@@ -1,4 +1,4 @@
-"""Every library job that has reference SQL gives the same rows as DuckDB."""
+"""Every library job whose result SQL can state gives the same rows as DuckDB."""
 
 from __future__ import annotations
 
