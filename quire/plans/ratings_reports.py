@@ -248,29 +248,47 @@ def _upsert_input(df: DataFrame) -> DataFrame:
     return R.valid(df.select(*RATING_COLS)).where(F.col("ts").isNotNull())
 
 
-def merge_latest(spark: SparkSession, store: str, batch: DataFrame, batch_id: str) -> DataFrame:
+def current_latest(spark: SparkSession, store: str, current=None) -> DataFrame:
+    """The current-rating table of a store: one row per (user, film)."""
+    from quire.plans import snapshots as S
+
+    live = S.read_live(spark, store, current)
+    if live is None:
+        return spark.createDataFrame(
+            [],
+            "user_id bigint, movie_id bigint, rating double, ts bigint, "
+            "received_at timestamp, n_events bigint",
+        )
+    return R.latest_per_pair(live)
+
+
+def merge_latest(
+    spark: SparkSession, store: str, batch: DataFrame, batch_id: str, max_deltas: int = 8
+) -> DataFrame:
     """Merge one batch of rating events into the current-rating table at ``store``.
 
     Only valid rows with a ``ts`` take part.  Per ``(user_id, movie_id)`` the
     table keeps the row with the greatest ``ts``, then ``received_at``, then
-    ``rating``, and ``n_events`` counts the events merged so far.  A batch
-    id already in the commit log is skipped, so merging a batch again
-    changes nothing.
+    ``rating``, and ``n_events`` counts the events merged so far.  The merge
+    writes only the batch's own collapsed rows; since keeping the newest
+    row and adding up events give the same result in any grouping, the
+    stored deltas combine on read, and a compaction after ``max_deltas``
+    merges writes a new base.  A batch id already in the commit log is
+    skipped, so merging a batch again changes nothing.
     """
     from quire.plans import snapshots as S
 
+    current = S.state(spark, store)
     log = S.merge_log(spark, store)
-    last = S.last_commit(spark, store)
-    if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return spark.read.parquet(last[1])
-    events = _upsert_input(batch)
-    if last is not None:
-        events = spark.read.parquet(last[1]).unionByName(
-            events.withColumn("n_events", F.lit(1).cast("bigint"))
-        )
-    table = R.latest_per_pair(events)
-    units = spark.createDataFrame([(batch_id,)], "batch_id string")
-    return spark.read.parquet(S.commit(store, table, units, None if last is None else last[0]))
+    if log is not None and log.where(F.col("unit") == batch_id).limit(1).count() > 0:
+        return current_latest(spark, store, current)
+    delta = R.latest_per_pair(_upsert_input(batch))
+    units = spark.createDataFrame([(batch_id,)], "unit string")
+    current = S.append(spark, store, delta, S.DELTA, units, current)
+    if current.pending_deltas > max_deltas:
+        table = current_latest(spark, store, current)
+        current = S.append(spark, store, table, S.BASE, None, current)
+    return current_latest(spark, store, current)
 
 
 def ratings_upsert_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

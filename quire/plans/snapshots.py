@@ -1,64 +1,120 @@
-"""Snapshot tables with a commit log, for merges that may be rerun or restarted.
+"""Merge-on-read tables with a commit log, for merges that may be rerun or restarted.
 
 A store folder holds
 
-* ``snapshots/<k>-<attempt>/``: the full table after the k-th merge, one
-  folder per attempt, and
-* ``merged/``: one row per merged unit (a file, a batch) with the snapshot
-  number and the folder that took it in.
-
-A merge writes its snapshot into a new folder first and appends its units
-to the log second; the log append is the commit.  A merge stopped before the
-commit leaves an unused folder behind and is redone into a new one; nothing
-already written is ever deleted or overwritten, and units already in the log
-are never merged again.
+* ``parts/<seq>-<attempt>/``: one folder per write, either a ``delta`` (the
+  aggregate of one merged batch) or a ``base`` (the whole table, written by
+  compaction), and
+* ``log/``: one row per merged unit (a file, a batch id) or per base:
+  ``unit, seq, kind, folder``.
+
+A merge writes only its batch's delta, then appends its log rows in one
+write; that append is the commit.  Readers combine the newest base with the
+deltas logged after it, so merging costs as much as the batch, not the
+table.  Once more than a few deltas pile up, compaction writes a new base.
+A merge stopped before its commit leaves an unused folder behind and is
+redone; nothing written is ever deleted or overwritten, and a unit already
+in the log is never merged again.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+DELTA = "delta"
+BASE = "base"
+
+
+@dataclass
+class StoreState:
+    """The committed parts of a store: ``(seq, kind, folder)``, one per merge."""
+
+    parts: list[tuple[int, str, str]]
+
+    @property
+    def last_seq(self) -> int:
+        return max((p[0] for p in self.parts), default=-1)
+
+    @property
+    def base_seq(self) -> int:
+        return max((p[0] for p in self.parts if p[1] == BASE), default=-1)
+
+    @property
+    def live_folders(self) -> list[str]:
+        base = self.base_seq
+        return sorted(
+            folder
+            for seq, kind, folder in self.parts
+            if (kind == BASE and seq == base) or (kind == DELTA and seq > base)
+        )
+
+    @property
+    def pending_deltas(self) -> int:
+        return sum(1 for seq, kind, _ in self.parts if kind == DELTA and seq > self.base_seq)
+
 
 def merge_log(spark: SparkSession, store: str) -> DataFrame | None:
     """The commit log, or None before the first merge."""
     try:
-        return spark.read.parquet(f"{store}/merged")
+        return spark.read.parquet(f"{store}/log")
     except AnalysisException:
         return None
 
 
-def last_commit(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """Number and folder of the newest committed snapshot, or None."""
+def merged_units(spark: SparkSession, store: str) -> DataFrame | None:
+    """``unit``: every file or batch merged so far."""
+    log = merge_log(spark, store)
+    return None if log is None else log.where(F.col("kind") == DELTA).select("unit").distinct()
+
+
+def state(spark: SparkSession, store: str) -> StoreState:
+    """Read the committed parts in one small job (one row per merge, not per unit)."""
     log = merge_log(spark, store)
     if log is None:
-        return None
-    row = log.agg(F.max(F.struct("snapshot", "folder")).alias("last")).first()["last"]
-    return None if row is None else (row["snapshot"], row["folder"])
+        return StoreState([])
+    rows = log.select("seq", "kind", "folder").distinct().collect()
+    return StoreState([(r.seq, r.kind, r.folder) for r in rows])
 
 
-def last_snapshot(spark: SparkSession, store: str) -> int | None:
-    last = last_commit(spark, store)
-    return None if last is None else last[0]
+def live_folders(spark: SparkSession, store: str) -> list[str]:
+    return state(spark, store).live_folders
 
 
-def read_last(spark: SparkSession, store: str) -> DataFrame | None:
-    last = last_commit(spark, store)
-    return None if last is None else spark.read.parquet(last[1])
+def read_live(spark: SparkSession, store: str, current: StoreState | None = None) -> DataFrame | None:
+    """The rows of the newest base and later deltas, not yet combined."""
+    folders = (current or state(spark, store)).live_folders
+    return spark.read.parquet(*folders) if folders else None
 
 
-def commit(store: str, table: DataFrame, units: DataFrame, previous: int | None) -> str:
-    """Write ``table`` as the next snapshot, then log ``units`` as merged into it.
+def append(
+    spark: SparkSession,
+    store: str,
+    rows: DataFrame,
+    kind: str,
+    units: DataFrame | None = None,
+    current: StoreState | None = None,
+) -> StoreState:
+    """Write ``rows`` as the next delta or base, then commit it with its ``units``.
 
-    Returns the folder of the new snapshot.
+    ``units`` has one string column ``unit``; a base has none.  Returns the
+    state after the commit.
     """
-    nxt = 0 if previous is None else previous + 1
-    folder = f"{store}/snapshots/{nxt}-{uuid.uuid4().hex}"
-    table.write.mode("errorifexists").parquet(folder)
-    units.withColumn("snapshot", F.lit(nxt)).withColumn("folder", F.lit(folder)).write.mode(
-        "append"
-    ).parquet(f"{store}/merged")
-    return folder
+    current = current or state(spark, store)
+    seq = current.last_seq + 1
+    folder = f"{store}/parts/{seq}-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    if units is None:
+        units = spark.createDataFrame([(None,)], "unit string")
+    entries = units.select(
+        F.col("unit").cast("string"),
+        F.lit(seq).cast("bigint").alias("seq"),
+        F.lit(kind).alias("kind"),
+        F.lit(folder).alias("folder"),
+    )
+    entries.write.mode("append").parquet(f"{store}/log")
+    return StoreState(current.parts + [(seq, kind, folder)])

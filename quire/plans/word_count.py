@@ -34,30 +34,34 @@ def word_count(spark: SparkSession, source: str, target: str | None = None) -> D
     return counts
 
 
-def current_counts(spark: SparkSession, store: str) -> DataFrame:
+def current_counts(
+    spark: SparkSession, store: str, current: S.StoreState | None = None
+) -> DataFrame:
     """The committed ``word, n`` table of a store (empty before the first merge)."""
-    current = S.read_last(spark, store)
-    if current is None:
+    live = S.read_live(spark, store, current)
+    if live is None:
         return spark.createDataFrame([], "word string, n bigint")
-    return current
+    return live.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def merge_files(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
+def merge_files(
+    spark: SparkSession, store: str, lines: DataFrame, max_deltas: int = 8
+) -> DataFrame:
     """Add the counts of files in ``lines`` (columns ``path, line``) not yet merged.
 
-    Returns the committed table after the merge.
+    Only the new files are counted and written; the stored counts are their
+    sum with earlier merges.  After ``max_deltas`` merges the counts are
+    compacted into a new base.  Returns the committed table after the merge.
     """
-    log = S.merge_log(spark, store)
-    last = S.last_commit(spark, store)
-    if log is not None:
-        done = log.select("path").distinct()
-        lines = lines.join(broadcast_if_small(done), "path", "left_anti")
+    current = S.state(spark, store)
+    done = S.merged_units(spark, store)
+    if done is not None:
+        lines = lines.join(broadcast_if_small(done.withColumnRenamed("unit", "path")), "path", "left_anti")
     new_paths = lines.select("path").distinct()
     if new_paths.limit(1).count() == 0:
-        return current_counts(spark, store)
-    table = count_words(lines)
-    if last is not None:
-        previous = spark.read.parquet(last[1])
-        table = previous.unionByName(table).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-    folder = S.commit(store, table, new_paths, None if last is None else last[0])
-    return spark.read.parquet(folder)
+        return current_counts(spark, store, current)
+    units = new_paths.withColumnRenamed("path", "unit")
+    current = S.append(spark, store, count_words(lines), S.DELTA, units, current)
+    if current.pending_deltas > max_deltas:
+        current = S.append(spark, store, current_counts(spark, store, current), S.BASE, None, current)
+    return current_counts(spark, store, current)

@@ -17,13 +17,25 @@ def test_merge_files_is_idempotent_and_restartable(spark, tmp_path):
     old = [("a.txt", "x y"), ("a.txt", "x")]
     new = [("b.txt", "y z"), ("c.txt", "")]
     merge_files(spark, store, _lines(spark, old))
-    # A merge that wrote its snapshot but stopped before the commit.
-    snapshots.read_last(spark, store).write.parquet(f"{store}/snapshots/1-stopped")
+    # A merge that wrote its part but stopped before the commit.
+    spark.createDataFrame([("x", 100)], "word string, n bigint").write.parquet(f"{store}/parts/1-stopped")
     merge_files(spark, store, _lines(spark, new))
     got = merge_files(spark, store, _lines(spark, old + new))
     want = word_count(_lines(spark, old + new))
     assert {(r.word, r.n) for r in got.collect()} == {(r.word, r.n) for r in want.collect()}
-    assert snapshots.last_snapshot(spark, store) == 1
+    assert len(snapshots.live_folders(spark, store)) == 2
+
+
+def test_merge_files_compacts_without_changing_counts(spark, tmp_path):
+    store = str(tmp_path / "store")
+    batches = [[("a.txt", "x y")], [("b.txt", "y")], [("c.txt", "z x")], [("d.txt", "")]]
+    for rows in batches:
+        got = merge_files(spark, store, _lines(spark, rows), max_deltas=1)
+    want = word_count(_lines(spark, [r for b in batches for r in b]))
+    assert {(r.word, r.n) for r in got.collect()} == {(r.word, r.n) for r in want.collect()}
+    assert len(snapshots.live_folders(spark, store)) <= 2
+    log = snapshots.merge_log(spark, store)
+    assert log.where("kind = 'base'").count() >= 1
 
 
 def test_merge_latest_keeps_newest_and_skips_repeated_batches(spark, tmp_path):
