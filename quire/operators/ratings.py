@@ -233,7 +233,7 @@ def approx_distinct_users_per_movie(ratings: DataFrame, lg_k: int = 14) -> DataF
     )
 
 
-def approx_median_per_movie(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_median_per_movie(ratings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per film over valid rows: exact ``n`` and an approximate ``median_rating``.
 
     ``percentile_approx`` keeps a mergeable quantile summary whose rank error
