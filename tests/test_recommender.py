@@ -84,3 +84,32 @@ def test_hash_split_parts_are_disjoint(parts):
     keys = parts["train"].select("user_id", "movie_id").intersect(parts["test"].select("user_id", "movie_id"))
     assert total > 0 and keys.count() == 0
     assert set(E.SPLIT_NAMES) == set(parts)
+
+
+def test_recommender_run_quality_bar(spark, sf_small):
+    out = P.recommender_run(spark, sf_small).collect()
+    assert [(r.phase, r.position, r.rank) for r in out] == [
+        (p, i + 1, k) for p in ("base", "personal") for i, k in enumerate((4, 8, 12))
+    ]
+    parts = P.splits(spark, sf_small)
+    personal = P.personal_rows(spark, sf_small)
+    trains = {
+        "base": parts["train"].select(*P.FIT_COLUMNS),
+        "personal": parts["train"].select(*P.FIT_COLUMNS).union(personal),
+    }
+    for phase, train in trains.items():
+        rows = [r for r in out if r.phase == phase]
+        chosen = [r for r in rows if r.chosen]
+        assert len(chosen) == 1
+        best = min(r.validation_rmse for r in rows)
+        assert chosen[0].validation_rmse == best
+        assert chosen[0].position == min(r.position for r in rows if r.validation_rmse == best)
+        assert all(r.test_rmse is None for r in rows if not r.chosen)
+        # The training mean, scored on the same test rows ALS could score.
+        users = train.select("user_id").distinct()
+        movies = train.select("movie_id").distinct()
+        scored = parts["test"].join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
+        mean = train.agg(F.avg("rating")).first()[0]
+        base = scored.agg(F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rating"), 2)))).first()[0]
+        assert chosen[0].n_scored_test == scored.count()
+        assert chosen[0].test_rmse < base

@@ -83,3 +83,21 @@ def test_random_lines_against_java_split(spark):
     got = {r.i: r.t for r in df.select("i", tokens("line").alias("t")).collect()}
     for i, s in enumerate(lines):
         assert got[i] == java_split(s), repr(s)
+
+
+def test_tokens_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lines = st.text(alphabet=st.sampled_from(["a", "b", " ", "\t", "é", ",", "　"]), max_size=12)
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.lists(lines, min_size=1, max_size=40))
+    def check(batch):
+        df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "i int, line string")
+        got = {r.i: r.t for r in df.select("i", tokens("line").alias("t")).collect()}
+        for i, s in enumerate(batch):
+            assert got[i] == java_split(s)
+            assert " ".join(got[i]) == s.rstrip(" ")
+
+    check()
