@@ -20,8 +20,9 @@ from quire.streaming.sinks import latest_rows, upsert_sink
 DAY_SECONDS = 86_400
 
 
-def feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of rating rows."""
+def feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """The landing folder as a stream of rating rows, at most ``max_files_per_trigger``
+    new files per micro-batch (oldest first), so a backlog is taken in bounded steps."""
     reader = spark.readStream.schema(RATINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
