@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import checkpoint_root
+
 # Rows a key set may have and still be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` materialized.
 
-    The side is persisted while it is counted, so the join that follows
-    reads the measured rows instead of computing them again; the cache is
-    kept only when the side is small, and so bounded by ``max_rows``.
-    Above the limit the join stays a shuffle join, where adaptive execution
-    may still split skewed partitions.
+    The side is checkpointed once to the session's shared checkpoint folder
+    (which also cuts its lineage), counted there, and the join that follows
+    reads the same rows instead of computing them again.  Above the limit
+    the join stays a shuffle join, where adaptive execution may still split
+    skewed partitions.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    checkpoint_root(df.sparkSession)
+    checked = df.checkpoint(eager=True)
+    n = checked.limit(max_rows + 1).count()
+    return F.broadcast(checked) if n <= max_rows else checked
