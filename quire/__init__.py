@@ -1,9 +1,9 @@
 """quire: batch and streaming analytics on Spark for three kinds of work.
 
 * counting words in folders of plain-text files (``operators.words``,
-  ``plans.word_count``, ``streaming.words``),
+  ``plans.corpus``, ``plans.word_count``, ``streaming.words``),
 * loading a CSV catalogue into managed tables and counting it by pattern
-  (``operators.catalogue``, ``sources.tables``, ``plans.warehouse``),
+  (``operators.catalogue``, ``sources.tables``, ``plans.catalogue``),
 * cleaning rating feeds and training, tuning and evaluating alternating
   least squares recommenders (``operators.ratings``, ``operators.evaluation``,
   ``operators.recommender``, ``plans.recommender``, ``streaming.ratings``).
