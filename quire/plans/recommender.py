@@ -65,11 +65,10 @@ def als_score(spark: SparkSession, data_dir: str, rank: int = 8) -> DataFrame:
     """Predictions for validation rows, and for the same rows under an unseen user."""
     parts = splits(spark, data_dir)
     model = M.fit(parts["train"], rank)
-    pairs = parts["validation"].select("user_id", "movie_id", "rating")
-    unseen = pairs.withColumn("user_id", F.lit(UNSEEN_USER).cast("bigint"))
-    return M.score(model, pairs.unionByName(unseen)).select(
-        "user_id", "movie_id", "rating", "prediction"
-    )
+    # Each validation row once as is and once under the unseen user, from one scan.
+    both = F.explode(F.array(F.col("user_id"), F.lit(UNSEEN_USER).cast("bigint")))
+    pairs = parts["validation"].select(both.alias("user_id"), "movie_id", "rating")
+    return M.score(model, pairs).select("user_id", "movie_id", "rating", "prediction")
 
 
 def als_rank_search(spark: SparkSession, data_dir: str) -> DataFrame:
