@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.joins import broadcast_if_small
+from quire.operators.joins import checked_size
 
 SEED = 1222121193
 SPLIT_NAMES = ("train", "validation", "test")
@@ -131,19 +131,23 @@ def best_candidate(
     return winner
 
 
-def unseen_ids(labelled: DataFrame, key: str) -> DataFrame:
-    """Ids of ``key`` that occur only outside the train split.
+def unseen_ids(labelled: DataFrame) -> DataFrame:
+    """Users and films that occur only outside the train split.
 
-    One hash aggregate per id (map-side combined, so a hot film costs one
-    row per task) keeps the ids without a training row; these are few even
-    when the ids themselves are many.
+    One scan feeds both groupings (``groupingSets`` on user and on film), and
+    each is a hash aggregate combined map-side, so a hot film costs one row
+    per task.  Output: ``user_id, movie_id`` with exactly one of them set.
+    Unseen ids are few even when the ids themselves are many.
     """
     is_train = (F.col("split") == "train").cast("int")
     return (
-        labelled.groupBy(key)
-        .agg(F.max(is_train).alias("_trained"))
+        labelled.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id")
+        .agg(F.max(is_train).alias("_trained"), F.grouping_id().alias("_by"))
         .where(F.col("_trained") == 0)
-        .select(key)
+        .select(
+            F.when(F.col("_by") == 1, F.col("user_id")).alias("user_id"),
+            F.when(F.col("_by") == 2, F.col("movie_id")).alias("movie_id"),
+        )
     )
 
 
@@ -151,14 +155,20 @@ def seen_flags(labelled: DataFrame) -> DataFrame:
     """Held-out rows with ``user_seen`` and ``movie_seen``: does each id occur in train?
 
     The rows are joined with the small sets of unseen ids, not with every
-    training id; each set is broadcast only after its size is checked.
+    training id.  Both sets are materialized once and broadcast only after
+    their size is checked; otherwise the joins shuffle.
     """
     held = labelled.where(F.col("split") != "train")
-    cold_users = unseen_ids(labelled, "user_id").withColumn("_cold_user", F.lit(True))
-    cold_movies = unseen_ids(labelled, "movie_id").withColumn("_cold_movie", F.lit(True))
-    out = held.join(broadcast_if_small(cold_users), "user_id", "left").join(
-        broadcast_if_small(cold_movies), "movie_id", "left"
+    checked, small = checked_size(unseen_ids(labelled))
+    cold_users = checked.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.lit(True).alias("_cold_user")
     )
+    cold_movies = checked.where(F.col("movie_id").isNotNull()).select(
+        "movie_id", F.lit(True).alias("_cold_movie")
+    )
+    if small:
+        cold_users, cold_movies = F.broadcast(cold_users), F.broadcast(cold_movies)
+    out = held.join(cold_users, "user_id", "left").join(cold_movies, "movie_id", "left")
     return (
         out.withColumn("user_seen", F.col("_cold_user").isNull())
         .withColumn("movie_seen", F.col("_cold_movie").isNull())

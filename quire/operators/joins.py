@@ -11,16 +11,23 @@ from quire.session import checkpoint_root
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` materialized.
+def checked_size(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Materialize ``df`` and tell whether it has at most ``max_rows`` rows.
 
-    The side is checkpointed once to the session's shared checkpoint folder
-    (which also cuts its lineage), counted there, and the join that follows
-    reads the same rows instead of computing them again.  Above the limit
-    the join stays a shuffle join, where adaptive execution may still split
-    skewed partitions.
+    The rows are checkpointed once to the session's shared checkpoint folder
+    (which also cuts their lineage) and counted there; whatever joins them
+    next reads the same rows instead of computing them again.
     """
     checkpoint_root(df.sparkSession)
     checked = df.checkpoint(eager=True)
-    n = checked.limit(max_rows + 1).count()
-    return F.broadcast(checked) if n <= max_rows else checked
+    return checked, checked.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` materialized.
+
+    Above the limit the join stays a shuffle join, where adaptive execution
+    may still split skewed partitions.
+    """
+    checked, small = checked_size(df, max_rows)
+    return F.broadcast(checked) if small else checked
