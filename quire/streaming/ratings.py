@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quire.functions.validity import is_valid
 from quire.plans.recommender import RATINGS_SCHEMA
-from quire.streaming.sinks import latest_rows, upsert_sink
+from quire.streaming.sinks import compact_upserts, latest_rows, upsert_sink
 
 DAY_SECONDS = 86_400
 
@@ -117,3 +117,12 @@ def read_daily(spark: SparkSession, store: str) -> DataFrame:
 
 def read_hourly(spark: SparkSession, store: str) -> DataFrame:
     return latest_rows(spark, store, ["movie_id", "hour"])
+
+
+def compact_daily(spark: SparkSession, store: str) -> int | None:
+    """Fold the daily store's batches into a base; see :func:`compact_upserts`."""
+    return compact_upserts(spark, store, ["movie_id", "day"])
+
+
+def compact_hourly(spark: SparkSession, store: str) -> int | None:
+    return compact_upserts(spark, store, ["movie_id", "hour"])

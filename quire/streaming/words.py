@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quire.operators.words import record_lines, words
 from quire.streaming.ratings import start_upserting
-from quire.streaming.sinks import latest_rows
+from quire.streaming.sinks import compact_upserts, latest_rows
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -42,3 +42,8 @@ def start_word_count(
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame:
     return latest_rows(spark, store, ["word"])
+
+
+def compact_counts(spark: SparkSession, store: str) -> int | None:
+    """Fold the count store's batches into a base; see :func:`compact_upserts`."""
+    return compact_upserts(spark, store, ["word"])

@@ -97,3 +97,22 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, tmp_path):
         base + dt.timedelta(hours=11): 2,
         base + dt.timedelta(hours=12): 2,
     }
+
+
+def test_compacted_upsert_store_reads_the_same(spark, tmp_path):
+    from quire.streaming.sinks import compact_upserts, latest_rows, upsert_sink
+
+    store = str(tmp_path / "store")
+    write = upsert_sink(store)
+    schema = "word string, n bigint"
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    write(spark.createDataFrame([("a", 3)], schema), 1)  # the same batch replayed
+    assert compact_upserts(spark, store, ["word"]) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    write(spark.createDataFrame([("a", 9)], schema), 0)  # a late replay of a compacted batch
+    got = {r.word: r.n for r in latest_rows(spark, store, ["word"]).collect()}
+    assert got == {"a": 3, "b": 5, "c": 1}
+    assert compact_upserts(spark, store, ["word"]) == 2
+    assert compact_upserts(spark, store, ["word"]) == 2
+    assert {r.word: r.n for r in latest_rows(spark, store, ["word"]).collect()} == got
