@@ -33,9 +33,9 @@ from quire.sources.parquet import read_table
 
 MATCH = 50
 GRAM = 24
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 BLOCK = 1 << 18
-ARRAY_BYTES = 4 << 20
+ARRAY_BYTES = 2 << 20
 LANES = 1 << 12
 LAST = (1 << 63) - 1
 
@@ -262,7 +262,7 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
             return table(SENT, [])
         keys = np.unique(load(left, right)[0].keys)
         number = left["shard"][0].as_py()
-        return table(SENT, [(bucket, number, keys[part].tobytes(), None, None, None) for bucket, part in by_bucket(keys, shards)])
+        return table(SENT, [(bucket, number, keys[part].tobytes(), None, None, None, None) for bucket, part in by_bucket(keys, shards)])
 
     def match_keys(sent: pa.Table) -> pa.Table:
         parts = [np.frombuffer(keys, dtype=np.uint64) for keys in sent["data"].to_pylist()]
@@ -282,24 +282,40 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
         for bucket, part in by_bucket(own.keys[runs[firsts]], shards):
             sizes = np.array([len(texts[i]) for i in part], dtype=np.int32)
             owners = own.places[own.doc[runs[firsts[part]]]]
-            sent.append((bucket, number, b"".join(texts[i] for i in part), sizes.tobytes(), owners.tobytes(), part.astype(np.int32).tobytes()))
+            keys = own.keys[runs[firsts[part]]]
+            columns = sizes, owners, part.astype(np.int32), keys
+            sent.append((bucket, number, b"".join(texts[i] for i in part), *(column.tobytes() for column in columns)))
         return table(SENT, sent)
 
     def match_pieces(sent: pa.Table) -> pa.Table:
-        texts, owners, answers = [], [], []
-        for row in sent.to_pylist():
-            ends = np.cumsum(np.frombuffer(row["sizes"], dtype=np.int32)).tolist()
-            texts += [row["data"][start:end] for start, end in zip([0, *ends[:-1]], ends, strict=True)]
-            owners.append(np.frombuffer(row["owners"], dtype=np.int64))
-        found = iter(zip(first_owners(texts, np.concatenate(owners)), np.concatenate(owners), strict=True))
-        for row in sent.to_pylist():
-            spans = []
-            for piece in np.frombuffer(row["pieces"], dtype=np.int32):
-                least, owner = next(found)
-                edges = np.flatnonzero(np.diff(least < owner, prepend=False, append=False))
-                spans += [(piece, start, end) for start, end in edges.reshape(-1, 2)]
-            if spans:
-                answers.append((row["shard"], 2, None, np.array(spans, dtype=np.int32).tobytes()))
+        # Equal pieces meet first; owner and key are those of each different text.
+        numbers: dict[bytes, int] = {}
+        held = []
+        for data, sizes in zip(sent["data"].to_pylist(), sent["sizes"].to_pylist(), strict=True):
+            ends = np.cumsum(np.frombuffer(sizes, dtype=np.int32)).tolist()
+            held.append(np.array([numbers.setdefault(data[i:j], len(numbers)) for i, j in zip([0, *ends[:-1]], ends, strict=True)]))
+        texts, text = list(numbers), np.concatenate(held)
+        owners = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in sent["owners"].to_pylist()])
+        keys = np.zeros(len(texts), dtype=np.uint64)
+        keys[text] = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in sent["keys"].to_pylist()])
+        least = np.full(len(texts), LAST)
+        np.minimum.at(least, text, owners)
+        # Windows are only equal under the same key, so a key's only text needs no search.
+        _, key, count = np.unique(keys, return_inverse=True, return_counts=True)
+        mixed_keys = np.flatnonzero(count[key] > 1)
+        found = dict(zip(mixed_keys.tolist(), first_owners([texts[i] for i in mixed_keys], least[mixed_keys]), strict=True)) if len(mixed_keys) else {}
+        answers, at = [], 0
+        for shard, pieces, sizes in zip(sent["shard"].to_pylist(), sent["pieces"].to_pylist(), sent["sizes"].to_pylist(), strict=True):
+            pieces, sizes = np.frombuffer(pieces, dtype=np.int32), np.frombuffer(sizes, dtype=np.int32)
+            here = slice(at, at + len(pieces))
+            at += len(pieces)
+            whole = least[text[here]] < owners[here]
+            spans = [np.stack([pieces, np.zeros_like(pieces), sizes - MATCH + 1], axis=1)[whole]]
+            for i in np.flatnonzero(~whole & (count[key[text[here]]] > 1)):
+                edges = np.flatnonzero(np.diff(found[text[here][i]] < owners[here][i], prepend=False, append=False)).reshape(-1, 2)
+                spans.append(np.column_stack([np.full(len(edges), pieces[i]), edges]))
+            if sum(map(len, spans)):
+                answers.append((shard, 2, None, np.concatenate(spans).astype(np.int32).tobytes()))
         return table(NOTES, answers)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -321,7 +337,7 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
         run = holders[np.arange(len(which)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[which]]
         np.add.at(change, starts[run] + spans[which, 1], 1)
         np.add.at(change, starts[run] + spans[which, 2] + MATCH - 1, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         data = np.frombuffer(own.text, dtype=np.uint8)
         kept = []
         for i, (doc_id, text, later) in enumerate(zip(own.doc_ids, own.texts, own.later, strict=True)):
@@ -332,10 +348,10 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
             kept.append((doc_id, len(text), len(text) - len(rest), spans_here, rest))
         return table(KEPT, kept)
 
-    SENT = {"bucket": pa.int32(), "shard": pa.int32(), "data": pa.binary(), "sizes": pa.binary(), "owners": pa.binary(), "pieces": pa.binary()}
+    SENT = {"bucket": pa.int32(), "shard": pa.int32(), "data": pa.binary(), "sizes": pa.binary(), "owners": pa.binary(), "pieces": pa.binary(), "keys": pa.binary()}
     NOTES = {"shard": pa.int32(), "kind": pa.int32(), "doc_id": pa.int64(), "data": pa.binary()}
     KEPT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
-    sent = "bucket int, shard int, data binary, sizes binary, owners binary, pieces binary"
+    sent = "bucket int, shard int, data binary, sizes binary, owners binary, pieces binary, keys binary"
     noted = "shard int, kind int, doc_id long, data binary"
 
     def with_notes(notes: DataFrame):
