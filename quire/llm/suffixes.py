@@ -39,6 +39,13 @@ ARRAY_BYTES = 2 << 20
 LANES = 1 << 12
 LAST = (1 << 63) - 1
 
+# What shards send to buckets, what they hear back, and what they return.
+SENT = {"bucket": pa.int32(), "shard": pa.int32(), "data": pa.binary(), "sizes": pa.binary(), "owners": pa.binary(), "pieces": pa.binary(), "keys": pa.binary()}
+NOTES = {"shard": pa.int32(), "kind": pa.int32(), "doc_id": pa.int64(), "data": pa.binary()}
+KEPT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
+SENT_SCHEMA = "bucket int, shard int, data binary, sizes binary, owners binary, pieces binary, keys binary"
+NOTES_SCHEMA = "shard int, kind int, doc_id long, data binary"
+
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in ascending order.
@@ -226,6 +233,17 @@ def table(schema: dict[str, pa.DataType], rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, kind) for c, kind in zip(columns, schema.values(), strict=True)], names=list(schema))
 
 
+def match_keys(sent: pa.Table) -> pa.Table:
+    """Tell every shard which of the keys it sent to a bucket other shards sent, too."""
+    parts = [np.frombuffer(keys, dtype=np.uint64) for keys in sent["data"].to_pylist()]
+    keys, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    common = order[np.append(same, False) | np.append(False, same)]
+    numbers = sent["shard"].to_pylist()
+    return table(NOTES, [(numbers[i], 1, None, keys[common[owner[common] == i]].tobytes()) for i in np.unique(owner[common])])
+
+
 def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut every string of ``MATCH`` bytes that an earlier document has out of all ``docs`` (doc_id, text).
 
@@ -264,15 +282,6 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
         number = left["shard"][0].as_py()
         return table(SENT, [(bucket, number, keys[part].tobytes(), None, None, None, None) for bucket, part in by_bucket(keys, shards)])
 
-    def match_keys(sent: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(keys, dtype=np.uint64) for keys in sent["data"].to_pylist()]
-        keys, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(part) for part in parts])
-        order = np.argsort(keys)
-        same = keys[order[1:]] == keys[order[:-1]]
-        common = order[np.append(same, False) | np.append(False, same)]
-        numbers = sent["shard"].to_pylist()
-        return table(NOTES, [(numbers[i], 1, None, keys[common[owner[common] == i]].tobytes()) for i in np.unique(owner[common])])
-
     def send_pieces(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows:
             return table(SENT, [])
@@ -348,19 +357,14 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
             kept.append((doc_id, len(text), len(text) - len(rest), spans_here, rest))
         return table(KEPT, kept)
 
-    SENT = {"bucket": pa.int32(), "shard": pa.int32(), "data": pa.binary(), "sizes": pa.binary(), "owners": pa.binary(), "pieces": pa.binary(), "keys": pa.binary()}
-    NOTES = {"shard": pa.int32(), "kind": pa.int32(), "doc_id": pa.int64(), "data": pa.binary()}
-    KEPT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
-    sent = "bucket int, shard int, data binary, sizes binary, owners binary, pieces binary, keys binary"
-    noted = "shard int, kind int, doc_id long, data binary"
 
     def with_notes(notes: DataFrame):
         return dealt.groupBy("shard").cogroup(notes.groupBy("shard"))
 
-    keys = with_notes(copies).applyInArrow(send_keys, sent)
-    notes = stored(copies.unionByName(keys.groupBy("bucket").applyInArrow(match_keys, noted)), "repeated-keys")
-    pieces = with_notes(notes).applyInArrow(send_pieces, sent)
-    answers = stored(pieces.groupBy("bucket").applyInArrow(match_pieces, noted), "repeated-windows")
+    keys = with_notes(copies).applyInArrow(send_keys, SENT_SCHEMA)
+    notes = stored(copies.unionByName(keys.groupBy("bucket").applyInArrow(match_keys, NOTES_SCHEMA)), "repeated-keys")
+    pieces = with_notes(notes).applyInArrow(send_pieces, SENT_SCHEMA)
+    answers = stored(pieces.groupBy("bucket").applyInArrow(match_pieces, NOTES_SCHEMA), "repeated-windows")
     return with_notes(notes.unionByName(answers)).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
