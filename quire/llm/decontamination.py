@@ -25,12 +25,12 @@ from quire.llm.shingles import mixed, word_spans
 from quire.sources.parquet import read_table
 
 TABLES = 3
-STEPS = 48
-SAMPLES = 10
+STEPS = 64
+SAMPLES = 20
 FIRST_SAMPLES = 5
 MAX_DIFFERENCE = 0.2  # edits per character of the item
 ITEM_BYTES = 16 << 20  # of items searched for at once
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 18
 SEED = 11
 FILTER_BITS = 22
 FOUND = "doc_id long, item_id long, start long, distance long, similarity double"
@@ -50,7 +50,7 @@ class Walks:
         alive, at, key, first = np.arange(len(starts)), starts.copy(), np.zeros(len(starts), dtype=np.uint64), None
         sampled = self.samples[table].tolist()
         for step in range(sampled[-1] + 1):
-            letters = data.take(at)
+            letters = data.take(at, mode="clip")
             if step in sampled:
                 key = key * np.uint64(257) + letters
                 if step == sampled[FIRST_SAMPLES - 1]:
@@ -58,7 +58,7 @@ class Walks:
                     if wanted is not None:
                         kept = np.flatnonzero(wanted.take(first.astype(np.int64)))
                         alive, at, key, first, letters = alive[kept], at[kept], key[kept], first[kept], letters[kept]
-            at += self.moves[table, step].take(letters)
+            at += self.moves[table, step].take(letters, mode="clip")
         return alive, mixed(key), first, at
 
 
@@ -110,11 +110,13 @@ class Items:
         for table, (keys, owner, offset, wanted) in enumerate(self.tables):
             window, key, _, _ = self.walks.keys(data, starts, table, wanted)
             low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-            for i in np.flatnonzero(high > low):
-                start = int(starts[window[i]])
-                text = int(np.searchsorted(edges, start, side="right")) - 1
-                # Places some characters apart are one place: the check looks around.
-                met.update((text, int(owner[j]), (start - int(edges[text]) - int(offset[j])) // 32) for j in range(low[i], high[i]))
+            hits = np.repeat(np.arange(len(key)), high - low)
+            entry = np.arange(len(hits)) - np.repeat(np.cumsum(high - low) - high, high - low)
+            start = starts[window[hits]]
+            text = np.searchsorted(edges, start, side="right") - 1
+            # Places some characters apart are one place: the check looks around.
+            place = (start - edges[text] - offset[entry]) // 32
+            met.update(zip(text.tolist(), owner[entry].tolist(), place.tolist(), strict=True))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, place in sorted(met):
             size = len(self.texts[item])
