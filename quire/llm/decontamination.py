@@ -90,7 +90,7 @@ class Items:
         self.walks, self.ids, self.texts = Walks(), ids, texts
         data = np.frombuffer(b"\n".join(texts) + b"\0" * (STEPS + 1), dtype=np.uint8)
         edges = np.cumsum([0] + [len(text) + 1 for text in texts])
-        starts = word_spans(data[: edges[-1] - 1])[0]
+        starts = word_spans(data[: max(0, edges[-1] - 1)])[0]
         owner = np.searchsorted(edges, starts, side="right") - 1
         self.tables = []
         for table in range(TABLES):
@@ -105,7 +105,7 @@ class Items:
         """(text, item, start, distance) of every item found in ``texts``, at its best place."""
         data = np.frombuffer(b"\n".join(texts) + b"\0" * (STEPS + 1), dtype=np.uint8)
         edges = np.cumsum([0] + [len(text) + 1 for text in texts])
-        starts = word_spans(data[: edges[-1] - 1])[0]
+        starts = word_spans(data[: max(0, edges[-1] - 1)])[0]
         met = set()
         for table, (keys, owner, offset, wanted) in enumerate(self.tables):
             window, key, _, _ = self.walks.keys(data, starts, table, wanted)

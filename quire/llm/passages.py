@@ -1,8 +1,8 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
 Repeated text often sits in the middle of another paragraph, so long paragraphs
-are cut where their own words say so: before a word whose hash is the smallest
-around.  A passage is then cut alike wherever it stands.  Each piece gets a
+are cut where their own words say so: before the pair of words whose hash is the
+smallest around.  A passage is then cut alike wherever it stands.  Each piece gets a
 MinHash of its five-word shingles; ``BANDS`` bands of ``ROWS`` hashes find 98 %
 of the pairs at 0.8 Jaccard similarity and all equal ones.  Pieces that share a
 band are compared by exact Jaccard similarity, similar ones form components, and
@@ -34,9 +34,15 @@ PIECES_SCHEMA = "text long, band long, doc_id long, first_word long, words long,
 def piece_starts(text: bytes, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """First word of every piece of a text: after line breaks, and at local minima of the word hashes."""
     n = len(words)
-    padded = np.concatenate([np.full(REACH, np.uint64(LAST)), words >> np.uint64(1), np.full(REACH, np.uint64(LAST))])
-    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1)
-    low = around.argmin(axis=1) == REACH
+    # Pairs of words repeat less within a few words than single ones, so there are few ties.
+    pairs = mixed(words + np.append(words[1:], words[:1]) * np.uint64(31)) >> np.uint64(1)
+    around = np.concatenate([np.full(REACH, np.uint64(LAST)), pairs, np.full(REACH, np.uint64(LAST))])
+    span = 1
+    while span < 2 * REACH + 1:
+        step = min(span, 2 * REACH + 1 - span)
+        around = np.minimum(around[:-step], around[step:])
+        span += step
+    low = around == pairs
     data = np.frombuffer(text, dtype=np.uint8)
     lines = np.searchsorted(starts, np.flatnonzero(data == 10))
     low[lines[lines < n]] = True
@@ -48,7 +54,8 @@ class Pieces:
     """Word positions, shingle hashes and band keys of all pieces of one shard."""
 
     def __init__(self, texts: list[bytes]):
-        self.doc, self.first, self.size, self.shingles, bands = [], [], [], [], [np.zeros((0, BANDS), np.uint64)]
+        self.doc, self.first, self.size, shingles = [], [], [], [np.zeros(0, np.uint64)]
+        bands, same = [np.zeros((0, BANDS), np.uint64)], [np.zeros(0, np.uint64)]
         salts = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
         for i, text in enumerate(texts):
             starts, _, words = word_hashes(text.lower())
@@ -71,8 +78,12 @@ class Pieces:
             self.doc += [i] * len(cuts)
             self.first += cuts.tolist()
             self.size += sizes.tolist()
-            self.shingles += np.split(own, edges[1:])
+            shingles.append(own)
+            same.append(mixed(np.add.reduceat(mixed(own), edges) + sizes.astype(np.uint64)))
         self.bands = np.concatenate(bands)
+        self.texts = np.concatenate(same)  # equal for pieces with the same shingles
+        self.shingles = np.concatenate(shingles)
+        self.ends = np.cumsum(np.array(self.size, dtype=np.int64) - REACH + 1)
 
 
 def similar_texts(found: pa.Table) -> pa.Table:
@@ -132,14 +143,15 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
         same = (keys[order[1:]] == keys[order[:-1]]) & (np.repeat(doc, BANDS)[order[1:]] != np.repeat(doc, BANDS)[order[:-1]])
         wanted = np.unique(np.concatenate([keys[order[1:]][same], *(np.frombuffer(data, dtype=np.uint64) for data in heard["data"].to_pylist())]))
         shared = np.isin(pieces.bands, wanted)
+        texts, bands = pieces.texts.view(np.int64), pieces.bands.view(np.int64)
         sent, known = [], set()
-        for i in np.flatnonzero(shared.any(axis=1)):
-            shingles = pieces.shingles[i]
-            text = int(mixed(shingle_hashes(shingles, len(shingles))).view(np.int64)[0])
-            sent.append((text, None, ids[doc[i]], pieces.first[i], pieces.size[i], None))
+        for i in np.flatnonzero(shared.any(axis=1)).tolist():
+            text, size = int(texts[i]), pieces.size[i]
+            sent.append((text, None, ids[pieces.doc[i]], pieces.first[i], size, None))
             if text not in known:  # equal pieces are compared once
                 known.add(text)
-                sent += [(text, int(band.view(np.int64)), None, None, None, shingles.tobytes()) for band in pieces.bands[i][shared[i]]]
+                shingles = pieces.shingles[pieces.ends[i] - size + REACH - 1 : pieces.ends[i]].tobytes()
+                sent += [(text, band, None, None, None, shingles) for band in bands[i][shared[i]].tolist()]
         return table(PIECES, sent)
 
     keys = dealt.groupBy("shard").applyInArrow(send_keys, SENT_SCHEMA)
