@@ -176,15 +176,21 @@ def seen_flags(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _held_out_splits(labelled: DataFrame) -> DataFrame:
+    """``split``: every name but train, so that a split without rows is reported, too."""
+    return labelled.sparkSession.createDataFrame([(name,) for name in SPLIT_NAMES if name != "train"], "split string")
+
+
 def cold_start_counts(labelled: DataFrame) -> DataFrame:
     """Validation and test rows whose user, film, or either is absent from train."""
     flagged = seen_flags(labelled)
-    return flagged.groupBy("split").agg(
+    counts = flagged.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(~F.col("user_seen")).alias("n_cold_user"),
         F.count_if(~F.col("movie_seen")).alias("n_cold_movie"),
         F.count_if(~F.col("user_seen") | ~F.col("movie_seen")).alias("n_cold"),
     )
+    return _held_out_splits(labelled).join(counts, "split", "left").fillna(0)
 
 
 def training_mean_baseline(labelled: DataFrame) -> DataFrame:
@@ -193,10 +199,11 @@ def training_mean_baseline(labelled: DataFrame) -> DataFrame:
     flagged = seen_flags(labelled)
     sq = F.pow(F.lit(m) - F.col("rating"), 2)
     scored = F.col("user_seen") & F.col("movie_seen")
-    return flagged.groupBy("split").agg(
-        F.lit(m).cast("double").alias("mean_rating"),
+    errors = flagged.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(sq)).alias("rmse"),
         F.count_if(scored).alias("n_scored"),
         F.sqrt(F.avg(F.when(scored, sq))).alias("rmse_scored"),
     )
+    joined = _held_out_splits(labelled).join(errors, "split", "left").fillna(0, ["n", "n_scored"])
+    return joined.select("split", F.lit(m).cast("double").alias("mean_rating"), "n", "rmse", "n_scored", "rmse_scored")

@@ -31,6 +31,7 @@ LATENESS_BUCKETS = (
     ("7d_30d", 2592000),
 )
 LATEST_BUCKET = "over_30d"
+MAX_EXACT_SECONDS = 9 * 10**12
 
 
 def with_reason(ratings: DataFrame) -> DataFrame:
@@ -47,10 +48,12 @@ def lateness_seconds(received_at: str = "received_at", ts: str = "ts"):
     """Seconds, with fractions, between event time ``ts`` and arrival.
 
     The difference is taken in whole microseconds and divided once, so no
-    precision is lost to the size of the epoch values.
+    precision is lost to the size of the epoch values.  A ``ts`` so far from now
+    that its microseconds leave 64 bits is compared in seconds.
     """
-    micros = F.unix_micros(F.col(received_at)) - F.col(ts) * F.lit(1_000_000)
-    return micros / F.lit(1e6)
+    arrived, event = F.unix_micros(F.col(received_at)), F.col(ts)
+    exact = (arrived - event * F.lit(1_000_000)) / F.lit(1e6)
+    return F.when(event.between(-MAX_EXACT_SECONDS, MAX_EXACT_SECONDS), exact).otherwise(arrived / F.lit(1e6) - event)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from quire.functions.validity import VALID_RATING_SQL
 from quire.operators import ratings as R
 from quire.operators.catalogue import rows_per_value
 from quire.operators.words import heavy_hitters
+from quire.plans import snapshots
 from quire.session import scratch_path
 from quire.sources.parquet import read_table
 
@@ -248,22 +249,8 @@ def _upsert_input(df: DataFrame) -> DataFrame:
     return R.valid(df.select(*RATING_COLS)).where(F.col("ts").isNotNull())
 
 
-def current_latest(spark: SparkSession, store: str, current=None) -> DataFrame:
-    """The current-rating table of a store: one row per (user, film)."""
-    from quire.plans import snapshots as S
-
-    live = S.read_live(spark, store, current)
-    if live is None:
-        return spark.createDataFrame(
-            [],
-            "user_id bigint, movie_id bigint, rating double, ts bigint, "
-            "received_at timestamp, n_events bigint",
-        )
-    return R.latest_per_pair(live)
-
-
 def merge_latest(
-    spark: SparkSession, store: str, batch: DataFrame, batch_id: str, max_deltas: int = 8
+    spark: SparkSession, store: str, batch: DataFrame, batch_id: str, max_deltas: int = snapshots.MAX_DELTAS
 ) -> DataFrame:
     """Merge one batch of rating events into the current-rating table at ``store``.
 
@@ -273,22 +260,12 @@ def merge_latest(
     writes only the batch's own collapsed rows; since keeping the newest
     row and adding up events give the same result in any grouping, the
     stored deltas combine on read, and a compaction after ``max_deltas``
-    merges writes a new base.  A batch id already in the commit log is
+    merges writes a new base.  A batch id that was merged before is
     skipped, so merging a batch again changes nothing.
     """
-    from quire.plans import snapshots as S
-
-    current = S.state(spark, store)
-    log = S.merge_log(spark, store)
-    if log is not None and log.where(F.col("unit") == batch_id).limit(1).count() > 0:
-        return current_latest(spark, store, current)
     delta = R.latest_per_pair(_upsert_input(batch))
-    units = spark.createDataFrame([(batch_id,)], "unit string")
-    current = S.append(spark, store, delta, S.DELTA, units, current)
-    if current.pending_deltas > max_deltas:
-        table = current_latest(spark, store, current)
-        current = S.append(spark, store, table, S.BASE, None, current)
-    return current_latest(spark, store, current)
+    current = snapshots.merge_batch(spark, store, delta, batch_id, R.latest_per_pair, max_deltas)
+    return R.latest_per_pair(snapshots.read_live(spark, current))
 
 
 def ratings_upsert_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -1,120 +1,117 @@
-"""Merge-on-read tables with a commit log, for merges that may be rerun or restarted.
-
-A store folder holds
-
-* ``parts/<seq>-<attempt>/``: one folder per write, either a ``delta`` (the
-  aggregate of one merged batch) or a ``base`` (the whole table, written by
-  compaction), and
-* ``log/``: one row per merged unit (a file, a batch id) or per base:
-  ``unit, seq, kind, folder``.
-
-A merge writes only its batch's delta, then appends its log rows in one
-write; that append is the commit.  Readers combine the newest base with the
-deltas logged after it, so merging costs as much as the batch, not the
-table.  Once more than a few deltas pile up, compaction writes a new base.
-A merge stopped before its commit leaves an unused folder behind and is
-redone; nothing written is ever deleted or overwritten, and a unit already
-in the log is never merged again.
+"""Merge-on-read tables whose merges may be rerun or restarted.
+
+Every merge writes a new folder ``parts/<seq>-<attempt>/`` with ``rows`` (the
+aggregate of what it merged) and ``units`` (the files or batches it covers), then
+commits it with one row in one file of ``log/``.  A merge that stops earlier leaves
+an unused folder and is redone.  Readers combine the newest base with the deltas
+after it; once these pile up, they are folded into a new base.  Nothing is
+overwritten or deleted.  A store takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 DELTA = "delta"
 BASE = "base"
+MAX_DELTAS = 8
+LOG_SCHEMA = "seq bigint, kind string, folder string"
 
 
 @dataclass
 class StoreState:
-    """The committed parts of a store: ``(seq, kind, folder)``, one per merge."""
+    """The newest base of a store and the deltas after it: ``(seq, kind, folder)``."""
 
     parts: list[tuple[int, str, str]]
 
     @property
-    def last_seq(self) -> int:
-        return max((p[0] for p in self.parts), default=-1)
+    def next_seq(self) -> int:
+        return max((seq for seq, _, _ in self.parts), default=-1) + 1
 
     @property
-    def base_seq(self) -> int:
-        return max((p[0] for p in self.parts if p[1] == BASE), default=-1)
-
-    @property
-    def live_folders(self) -> list[str]:
-        base = self.base_seq
-        return sorted(
-            folder
-            for seq, kind, folder in self.parts
-            if (kind == BASE and seq == base) or (kind == DELTA and seq > base)
-        )
+    def folders(self) -> list[str]:
+        return [folder for _, _, folder in self.parts]
 
     @property
     def pending_deltas(self) -> int:
-        return sum(1 for seq, kind, _ in self.parts if kind == DELTA and seq > self.base_seq)
+        return sum(kind == DELTA for _, kind, _ in self.parts)
 
 
-def merge_log(spark: SparkSession, store: str) -> DataFrame | None:
-    """The commit log, or None before the first merge."""
+def state(spark: SparkSession, store: str) -> StoreState:
+    """The committed parts that readers need, at most ``MAX_DELTAS`` and a few."""
     try:
-        return spark.read.parquet(f"{store}/log")
-    except AnalysisException:
-        return None
-
-
-def merged_units(spark: SparkSession, store: str) -> DataFrame | None:
-    """``unit``: every file or batch merged so far."""
-    log = merge_log(spark, store)
-    return None if log is None else log.where(F.col("kind") == DELTA).select("unit").distinct()
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return StoreState([])
+    base = log.where(F.col("kind") == BASE).agg(F.max("seq")).first()[0]
+    live = log if base is None else log.where(F.col("seq") >= base)
+    return StoreState(sorted((r.seq, r.kind, r.folder) for r in live.collect()))
 
 
-def state(spark: SparkSession, store: str) -> StoreState:
-    """Read the committed parts in one small job (one row per merge, not per unit)."""
-    log = merge_log(spark, store)
-    if log is None:
-        return StoreState([])
-    rows = log.select("seq", "kind", "folder").distinct().collect()
-    return StoreState([(r.seq, r.kind, r.folder) for r in rows])
+def read_live(spark: SparkSession, current: StoreState) -> DataFrame | None:
+    """The rows of the newest base and later deltas, not yet combined."""
+    return spark.read.parquet(*[f"{f}/rows" for f in current.folders]) if current.parts else None
 
 
-def live_folders(spark: SparkSession, store: str) -> list[str]:
-    return state(spark, store).live_folders
+def merged_units(spark: SparkSession, current: StoreState) -> DataFrame:
+    """``unit``: every file or batch merged so far."""
+    if not current.parts:
+        return spark.createDataFrame([], "unit string")
+    return spark.read.schema("unit string").parquet(*[f"{f}/units" for f in current.folders])
 
 
-def read_live(spark: SparkSession, store: str, current: StoreState | None = None) -> DataFrame | None:
-    """The rows of the newest base and later deltas, not yet combined."""
-    folders = (current or state(spark, store)).live_folders
-    return spark.read.parquet(*folders) if folders else None
+def commit(
+    spark: SparkSession, store: str, rows: DataFrame, kind: str, units: DataFrame, current: StoreState
+) -> StoreState:
+    """Write ``rows`` and their ``units``, then commit both with a single-row file."""
+    seq = current.next_seq
+    folder = f"{store}/parts/{seq}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder}/rows")
+    units.select("unit").write.parquet(f"{folder}/units")
+    entry = (seq, kind, folder)
+    spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/log")
+    return StoreState([entry] if kind == BASE else [*current.parts, entry])
 
 
-def append(
+def merge(
     spark: SparkSession,
     store: str,
     rows: DataFrame,
-    kind: str,
-    units: DataFrame | None = None,
-    current: StoreState | None = None,
+    units: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    current: StoreState,
+    max_deltas: int = MAX_DELTAS,
 ) -> StoreState:
-    """Write ``rows`` as the next delta or base, then commit it with its ``units``.
+    """Commit ``rows`` as a delta, and fold the deltas into a base when there are many.
 
-    ``units`` has one string column ``unit``; a base has none.  Returns the
-    state after the commit.
+    ``combine`` turns rows of several parts into one row per key with the same columns.
     """
-    current = current or state(spark, store)
-    seq = current.last_seq + 1
-    folder = f"{store}/parts/{seq}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder)
-    if units is None:
-        units = spark.createDataFrame([(None,)], "unit string")
-    entries = units.select(
-        F.col("unit").cast("string"),
-        F.lit(seq).cast("bigint").alias("seq"),
-        F.lit(kind).alias("kind"),
-        F.lit(folder).alias("folder"),
-    )
-    entries.write.mode("append").parquet(f"{store}/log")
-    return StoreState(current.parts + [(seq, kind, folder)])
+    current = commit(spark, store, rows, DELTA, units, current)
+    if current.pending_deltas > max_deltas:
+        table = combine(read_live(spark, current))
+        current = commit(spark, store, table, BASE, merged_units(spark, current), current)
+    return current
+
+
+def merge_batch(
+    spark: SparkSession,
+    store: str,
+    rows: DataFrame,
+    batch: str,
+    combine: Callable[[DataFrame], DataFrame],
+    max_deltas: int = MAX_DELTAS,
+) -> StoreState:
+    """:func:`merge` for a batch with a name; one merged before changes nothing."""
+    current = state(spark, store)
+    if not merged_units(spark, current).where(F.col("unit") == batch).isEmpty():
+        return current
+    units = spark.createDataFrame([(batch,)], "unit string")
+    return merge(spark, store, rows, units, combine, current, max_deltas)

@@ -5,9 +5,9 @@ folder, split lines into space-separated tokens, count each token and write
 ``(word,n)`` lines into a new folder.
 
 ``merge_files`` keeps a stored count table up to date as files arrive: a
-snapshot store (:mod:`quire.plans.snapshots`) whose commit log lists every
-merged file.  A merge counts only files absent from the log, so rerunning
-it, or restarting one that stopped midway, adds nothing twice.
+snapshot store (:mod:`quire.plans.snapshots`) that lists every merged file.  A
+merge counts only files absent from that list, so rerunning it, or restarting
+one that stopped midway, adds nothing twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators.joins import broadcast_if_small
 from quire.operators.words import word_count as count_words
 from quire.plans import snapshots as S
 from quire.sources.text import read_lines, write_counts
@@ -34,18 +33,19 @@ def word_count(spark: SparkSession, source: str, target: str | None = None) -> D
     return counts
 
 
-def current_counts(
-    spark: SparkSession, store: str, current: S.StoreState | None = None
-) -> DataFrame:
+def add_counts(counts: DataFrame) -> DataFrame:
+    """One row per word from the counts of several batches."""
+    return counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def current_counts(spark: SparkSession, current: S.StoreState) -> DataFrame:
     """The committed ``word, n`` table of a store (empty before the first merge)."""
-    live = S.read_live(spark, store, current)
-    if live is None:
-        return spark.createDataFrame([], "word string, n bigint")
-    return live.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
+    live = S.read_live(spark, current)
+    return spark.createDataFrame([], "word string, n bigint") if live is None else add_counts(live)
 
 
 def merge_files(
-    spark: SparkSession, store: str, lines: DataFrame, max_deltas: int = 8
+    spark: SparkSession, store: str, lines: DataFrame, max_deltas: int = S.MAX_DELTAS
 ) -> DataFrame:
     """Add the counts of files in ``lines`` (columns ``path, line``) not yet merged.
 
@@ -54,14 +54,10 @@ def merge_files(
     compacted into a new base.  Returns the committed table after the merge.
     """
     current = S.state(spark, store)
-    done = S.merged_units(spark, store)
-    if done is not None:
-        lines = lines.join(broadcast_if_small(done.withColumnRenamed("unit", "path")), "path", "left_anti")
-    new_paths = lines.select("path").distinct()
-    if new_paths.limit(1).count() == 0:
-        return current_counts(spark, store, current)
-    units = new_paths.withColumnRenamed("path", "unit")
-    current = S.append(spark, store, count_words(lines), S.DELTA, units, current)
-    if current.pending_deltas > max_deltas:
-        current = S.append(spark, store, current_counts(spark, store, current), S.BASE, None, current)
-    return current_counts(spark, store, current)
+    if current.parts:
+        done = S.merged_units(spark, current).withColumnRenamed("unit", "path")
+        lines = lines.join(done, "path", "left_anti")
+    units = lines.select(F.col("path").alias("unit")).distinct()
+    if not units.isEmpty():
+        current = S.merge(spark, store, count_words(lines), units, add_counts, current, max_deltas)
+    return current_counts(spark, current)

@@ -2,20 +2,19 @@
 
 Records (``line_id, path, line_no, value``) land as Parquet files; each
 micro-batch is cut into lines and tokens exactly as the batch word count
-does, the running count per word lives in the state store, and the words
-updated by each batch go to an idempotent upsert store.
+does, and adds its counts to the stored table once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quire.operators.words import record_lines, words
-from quire.streaming.ratings import start_upserting
-from quire.streaming.sinks import compact_upserts, latest_rows
+from quire.operators.words import record_lines, word_count
+from quire.plans import snapshots
+from quire.plans.word_count import add_counts, current_counts
+from quire.streaming.ratings import MAX_FILES, start
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -27,23 +26,25 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def running_counts(records: DataFrame) -> DataFrame:
-    """``word, n`` updated as records arrive."""
-    lines = record_lines(records, keep=())
-    return words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-
-
 def start_word_count(
-    spark: SparkSession, landing: str, store: str, checkpoint: str, trigger_once: bool = True
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    checkpoint: str,
+    trigger_once: bool = True,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> StreamingQuery:
-    records = spark.readStream.schema(RECORD_SCHEMA).parquet(landing)
-    return start_upserting(running_counts(records), store, checkpoint, trigger_once)
+    """Keep the word counts of all records below ``landing`` in ``store``."""
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = word_count(record_lines(batch, keep=()))
+        snapshots.merge_batch(batch.sparkSession, store, counts, str(batch_id), add_counts)
 
-def read_counts(spark: SparkSession, store: str) -> DataFrame:
-    return latest_rows(spark, store, ["word"])
+    records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = records.parquet(landing).writeStream.option("checkpointLocation", checkpoint)
+    return start(writer.foreachBatch(add), trigger_once)
 
 
-def compact_counts(spark: SparkSession, store: str) -> int | None:
-    """Fold the count store's batches into a base; see :func:`compact_upserts`."""
-    return compact_upserts(spark, store, ["word"])
+def read_counts(spark: SparkSession, store: str) -> DataFrame:
+    """``word, n`` of all batches so far."""
+    return current_counts(spark, snapshots.state(spark, store))

@@ -18,12 +18,13 @@ def test_merge_files_is_idempotent_and_restartable(spark, tmp_path):
     new = [("b.txt", "y z"), ("c.txt", "")]
     merge_files(spark, store, _lines(spark, old))
     # A merge that wrote its part but stopped before the commit.
-    spark.createDataFrame([("x", 100)], "word string, n bigint").write.parquet(f"{store}/parts/1-stopped")
+    spark.createDataFrame([("x", 100)], "word string, n bigint").write.parquet(f"{store}/parts/1-stopped/rows")
+    spark.createDataFrame([("b.txt",)], "unit string").write.parquet(f"{store}/parts/1-stopped/units")
     merge_files(spark, store, _lines(spark, new))
     got = merge_files(spark, store, _lines(spark, old + new))
     want = word_count(_lines(spark, old + new))
     assert {(r.word, r.n) for r in got.collect()} == {(r.word, r.n) for r in want.collect()}
-    assert len(snapshots.live_folders(spark, store)) == 2
+    assert len(snapshots.state(spark, store).parts) == 2
 
 
 def test_merge_files_compacts_without_changing_counts(spark, tmp_path):
@@ -33,9 +34,17 @@ def test_merge_files_compacts_without_changing_counts(spark, tmp_path):
         got = merge_files(spark, store, _lines(spark, rows), max_deltas=1)
     want = word_count(_lines(spark, [r for b in batches for r in b]))
     assert {(r.word, r.n) for r in got.collect()} == {(r.word, r.n) for r in want.collect()}
-    assert len(snapshots.live_folders(spark, store)) <= 2
-    log = snapshots.merge_log(spark, store)
-    assert log.where("kind = 'base'").count() >= 1
+    current = snapshots.state(spark, store)
+    assert current.parts[0][1] == snapshots.BASE and len(current.parts) <= 2
+    again = merge_files(spark, store, _lines(spark, batches[0]))
+    assert {(r.word, r.n) for r in again.collect()} == {(r.word, r.n) for r in want.collect()}
+
+
+def test_a_merge_of_many_files_commits_with_one_file(spark, tmp_path):
+    store = tmp_path / "store"
+    many = spark.createDataFrame([(f"{i}.txt", "x") for i in range(50)], "path string, line string").repartition(8)
+    assert merge_files(spark, str(store), many).first().n == 50
+    assert len(list((store / "log").glob("*.parquet"))) == 1
 
 
 def test_merge_latest_keeps_newest_and_skips_repeated_batches(spark, tmp_path):

@@ -33,7 +33,7 @@ def test_feed_jobs_survive_restarts(spark, tmp_path):
     for i, cut in enumerate(range(0, len(rows), 200)):
         spark.createDataFrame(rows[cut : cut + 200], RATINGS_SCHEMA).write.mode("append").parquet(landing)
         S.start_ingest(spark, landing, target, str(tmp_path / "ck-ingest")).awaitTermination()
-        S.start_upserting(S.daily_counts(S.feed(spark, landing)), store, str(tmp_path / "ck-daily")).awaitTermination()
+        S.start_daily(spark, landing, store, str(tmp_path / "ck-daily")).awaitTermination()
     def as_text(df):
         return sorted(str(tuple(r)) for r in df.collect())
 
@@ -89,7 +89,7 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     batches = [[row(10, 5), row(10, 50), row(12, 30)], [row(10, 20), row(11, 0), row(11, 45), row(12, 40)]]
     for rows in batches:
         spark.createDataFrame(rows, RATINGS_SCHEMA).write.mode("append").parquet(landing)
-        S.start_upserting(S.hourly_counts(S.feed(spark, landing)), store, str(tmp_path / "ck")).awaitTermination()
+        S.start_hourly(spark, landing, store, str(tmp_path / "ck")).awaitTermination()
     got = {r.hour.replace(tzinfo=None): r.n for r in S.read_hourly(spark, store).collect()}
     base = day.replace(tzinfo=None)
     assert got == {
@@ -99,20 +99,28 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     }
 
 
-def test_compacted_upsert_store_reads_the_same(spark, tmp_path):
-    from quire.streaming.sinks import compact_upserts, latest_rows, upsert_sink
+def test_daily_counts_do_not_depend_on_files_per_batch(spark, tmp_path):
+    # Made-up events: days in falling order, one file each, and one dated far in the future.
+    base = 1_600_000_000
+    days = [400, 120, 80, 3, 0]
+    landing = str(tmp_path / "landing")
+    for day in days:
+        ts = base + day * 86400
+        row = (1, 7, 4.0, ts, dt.datetime.fromtimestamp(min(ts, base + 200 * 86400) + 5, dt.timezone.utc))
+        spark.createDataFrame([row], RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    for files in (1, 1000):
+        store = str(tmp_path / f"daily-{files}")
+        S.start_daily(spark, landing, store, str(tmp_path / f"ck-{files}"), max_files_per_trigger=files).awaitTermination()
+        assert sorted(r.n for r in S.read_daily(spark, store).collect()) == [1] * len(days)
+
+
+def test_a_repeated_batch_adds_nothing(spark, tmp_path):
+    from quire.plans import snapshots
+    from quire.plans.word_count import add_counts, current_counts
 
     store = str(tmp_path / "store")
-    write = upsert_sink(store)
-    schema = "word string, n bigint"
-    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
-    write(spark.createDataFrame([("a", 3)], schema), 1)
-    write(spark.createDataFrame([("a", 3)], schema), 1)  # the same batch replayed
-    assert compact_upserts(spark, store, ["word"]) == 1
-    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
-    write(spark.createDataFrame([("a", 9)], schema), 0)  # a late replay of a compacted batch
-    got = {r.word: r.n for r in latest_rows(spark, store, ["word"]).collect()}
-    assert got == {"a": 3, "b": 5, "c": 1}
-    assert compact_upserts(spark, store, ["word"]) == 2
-    assert compact_upserts(spark, store, ["word"]) == 2
-    assert {r.word: r.n for r in latest_rows(spark, store, ["word"]).collect()} == got
+    for batch in ("0", "1", "1", "2", "0", "3"):  # compacted on the way
+        rows = spark.createDataFrame([("a", 1), (batch, 2)], "word string, n bigint")
+        snapshots.merge_batch(spark, store, rows, batch, add_counts, max_deltas=1)
+    got = {r.word: r.n for r in current_counts(spark, snapshots.state(spark, store)).collect()}
+    assert got == {"a": 4, "0": 2, "1": 2, "2": 2, "3": 2}
