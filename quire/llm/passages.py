@@ -25,7 +25,7 @@ from quire.sources.parquet import read_table
 REACH = 5  # words on either side that a cut looks at
 BANDS, ROWS = 4, 2
 SIMILARITY = 0.8
-MIN_WORDS = 10  # of neighbouring removed pieces
+MIN_WORDS = 20  # of neighbouring removed pieces; cuts leave more than that of a passage of 50 words
 SHARD_BYTES = 8 << 20
 PIECES = {"text": pa.int64(), "band": pa.int64(), "doc_id": pa.int64(), "first_word": pa.int64(), "words": pa.int64(), "shingles": pa.binary()}
 PIECES_SCHEMA = "text long, band long, doc_id long, first_word long, words long, shingles binary"
@@ -36,13 +36,13 @@ def piece_starts(text: bytes, starts: np.ndarray, words: np.ndarray) -> np.ndarr
     n = len(words)
     # Pairs of words repeat less within a few words than single ones, so there are few ties.
     pairs = mixed(words + np.append(words[1:], words[:1]) * np.uint64(31)) >> np.uint64(1)
-    around = np.concatenate([np.full(REACH, np.uint64(LAST)), pairs, np.full(REACH, np.uint64(LAST))])
-    span = 1
-    while span < 2 * REACH + 1:
-        step = min(span, 2 * REACH + 1 - span)
-        around = np.minimum(around[:-step], around[step:])
-        span += step
-    low = around == pairs
+    edge = np.full(REACH, np.uint64(LAST))
+    around = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, pairs, edge]), REACH)
+    before, after = around[: len(words)].min(axis=1), around[REACH + 1 :].min(axis=1)
+    low = (pairs < before) & (pairs <= after)
+    # A word repeated over and over is a piece of its own.
+    again = np.append(False, pairs[1:] == pairs[:-1])
+    low = (low | np.append(again[1:], False) | np.append(False, again[:-1])) & ~again
     data = np.frombuffer(text, dtype=np.uint8)
     lines = np.searchsorted(starts, np.flatnonzero(data == 10))
     low[lines[lines < n]] = True
@@ -113,12 +113,12 @@ def similar_texts(found: pa.Table) -> pa.Table:
     return pa.table({"one": pa.array(one, pa.int64()), "other": pa.array(other, pa.int64())})
 
 
-def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that an earlier document has, too.
 
     Returns doc_id, first_word and words (where the passage stands, in white-space
     separated words), and kept_doc_id, the first document that has it.  One row
-    per passage; neighbouring pieces count as one, and those under ``MIN_WORDS``
+    per passage; neighbouring pieces count as one, and those under ``min_words``
     words together are left in place.  Documents without repeats give no row.
     Null texts, and rows without a doc_id, have no passages.
     """
@@ -168,14 +168,15 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
     )
     firsts = places.groupBy("passage").agg(F.min("doc_id").alias("kept_doc_id"))
     repeats = places.join(firsts, "passage").where("doc_id > kept_doc_id")
-    # Neighbouring pieces of a document become one passage.
+    # Neighbouring pieces become one passage, with pieces too short to compare between them.
     by_place = Window.partitionBy("doc_id").orderBy("first_word")
-    new = F.coalesce((F.col("first_word") != F.lag(F.col("first_word") + F.col("words")).over(by_place)).cast("int"), F.lit(1))
+    end = F.col("first_word") + F.col("words")
+    new = F.coalesce((F.col("first_word") - F.lag(end).over(by_place) >= REACH).cast("int"), F.lit(1))
     runs = repeats.withColumn("new", new).withColumn("run", F.sum("new").over(by_place))
     merged = runs.groupBy("doc_id", "run").agg(
-        F.min("first_word").alias("first_word"), F.sum("words").alias("words"), F.min("kept_doc_id").alias("kept_doc_id")
+        F.min("first_word").alias("first_word"), (F.max(end) - F.min("first_word")).alias("words"), F.min("kept_doc_id").alias("kept_doc_id")
     )
-    return merged.where(F.col("words") >= MIN_WORDS).drop("run")
+    return merged.where(F.col("words") >= min_words).drop("run")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

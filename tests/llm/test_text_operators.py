@@ -128,6 +128,14 @@ def test_repeated_passage_inside_other_text_is_found(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_repeated_words_and_short_repeats(spark):
+    # Made-up texts: 1 and 2 share 60 equal words in a row, 3 and 4 share only 8 words.
+    short = prose(8)
+    texts = [f"{prose(80)} {'ha ' * 60}{prose(80)}" for _ in range(2)] + [f"{prose(80)} {short} {prose(80)}" for _ in range(2)]
+    held = spark.createDataFrame(list(enumerate(texts, start=1)), "doc_id long, text string")
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in passages.repeated_passages(held).collect()} == {(2, 1)}
+
+
 def test_edited_benchmark_items_are_found(spark, docs, empty):
     item = prose(40)
     edited = item.split(" ")
