@@ -48,22 +48,33 @@ def reject_reason(
     )
 
 
-def is_valid(
+def passes_checks(
     user: Column | str = "user_id",
     movie: Column | str = "movie_id",
     rating: Column | str = "rating",
 ) -> Column:
-    """BOOLEAN, never NULL: the row passes every check of :func:`reject_reason`."""
+    """Condition for ``where``: plain comparisons, which reach the Parquet scan.
+
+    NULL, and so no match, when a column is NULL.
+    """
     user, movie, rating = _col(user), _col(movie), _col(rating)
-    return F.coalesce(
+    return (
         user.between(INT32_MIN, INT32_MAX)
         & movie.between(INT32_MIN, INT32_MAX)
         & ~F.isnan(rating)
-        & rating.between(MIN_STARS, MAX_STARS),
-        F.lit(False),
+        & rating.between(MIN_STARS, MAX_STARS)
     )
 
 
+def is_valid(
+    user: Column | str = "user_id",
+    movie: Column | str = "movie_id",
+    rating: Column | str = "rating",
+) -> Column:
+    """BOOLEAN, never NULL: the row passes every check of :func:`reject_reason`."""
+    return F.coalesce(passes_checks(user, movie, rating), F.lit(False))
+
+
 # SQL text of the same validity rule, for oracle queries in DuckDB.
 VALID_RATING_SQL = (
     "user_id IS NOT NULL AND movie_id IS NOT NULL "

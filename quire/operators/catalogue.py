@@ -31,6 +31,35 @@ def pattern_counts(df: DataFrame, column: str, patterns: dict[str, str]) -> Data
     )
 
 
+# A musical key as people type it: an optional tonic, spaces, and the mode's name.
+KEY_PATTERN = r"\A *(?:([A-Ga-g])([#♯bB♭]?) +)?([A-Za-z]+|(?:[Mm][Aa][Jj]|[Mm][Ii][Nn])\.) *\z"
+MODES = {"maj": "major", "maj.": "major", "min": "minor", "min.": "minor"}
+
+
+def rows_per_musical_key(df: DataFrame, key: str = "key") -> DataFrame:
+    """``tonic, mode, n, raw_keys``: rows per musical key, whatever its spelling.
+
+    'Eb min.', 'E♭ minor' and 'EB MINOR' are all (Eb, minor).  'major' and
+    'minor' may stand without a tonic; NULL and everything else that is no key
+    share one row with tonic and mode NULL.  ``raw_keys`` lists the spellings,
+    ascending.  Rows are counted per spelling first, so a frequent one costs one
+    row per task.
+    """
+    spellings = rows_per_value(df.select(F.col(key).alias("raw")), "raw")
+    letter, accidental, word = (F.regexp_extract("raw", KEY_PATTERN, group) for group in (1, 2, 3))
+    sign = F.when(accidental == "", "").when(accidental.isin("#", "♯"), "#").otherwise("b")
+    named = spellings.select("raw", "n", F.concat(F.upper(letter), sign).alias("tonic"), F.lower(word).alias("word"))
+    mode = F.col("word")
+    for short, full in MODES.items():
+        mode = F.when(F.col("word") == short, full).otherwise(mode)
+    named = named.withColumn("mode", mode)
+    parsed = (F.col("mode") != "") & ((F.col("tonic") != "") | F.col("mode").isin("major", "minor"))
+    return (
+        named.groupBy(F.when(parsed & (F.col("tonic") != ""), F.col("tonic")).alias("tonic"), F.when(parsed, F.col("mode")).alias("mode"))
+        .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("raw")).alias("raw_keys"))
+    )
+
+
 def rows_per_value(df: DataFrame, column: str) -> DataFrame:
     """``column, n``: rows per exact value, NULL as one group."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))

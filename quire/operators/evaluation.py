@@ -29,7 +29,7 @@ def hash_split(
     df: DataFrame, seed: int = SEED, weights: tuple[float, ...] = SPLIT_WEIGHTS
 ) -> DataFrame:
     """Add ``split`` from the seeded id hash; bucket ranges follow ``weights``."""
-    b = hash_bucket(seed)
+    b = F.col("_bucket")  # hashed once per row
     label = F.lit(SPLIT_NAMES[-1])
     edge = 0.0
     bounds = []
@@ -38,7 +38,7 @@ def hash_split(
         bounds.append((name, round(edge)))
     for name, upper in reversed(bounds[:-1]):
         label = F.when(b < upper, F.lit(name)).otherwise(label)
-    return df.withColumn("split", label)
+    return df.withColumn("_bucket", hash_bucket(seed)).withColumn("split", label).drop("_bucket")
 
 
 def random_split(

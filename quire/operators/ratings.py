@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.validity import is_valid, reject_reason
+from quire.functions.validity import is_valid, passes_checks, reject_reason
 from quire.operators.joins import broadcast_if_small
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts", "received_at")
@@ -33,6 +33,10 @@ LATENESS_BUCKETS = (
 LATEST_BUCKET = "over_30d"
 MAX_EXACT_SECONDS = 9 * 10**12
 
+HALF_STARS = tuple(n / 2 for n in range(1, 11))
+# First and last second of the years 1 to 9999.
+CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def with_reason(ratings: DataFrame) -> DataFrame:
     """All rows with ``reason``: NULL when valid, else the first failed check."""
@@ -41,7 +45,7 @@ def with_reason(ratings: DataFrame) -> DataFrame:
 
 def valid(ratings: DataFrame) -> DataFrame:
     """Rows ALS can take (both ids present and 32-bit, rating real and on scale)."""
-    return ratings.where(is_valid())
+    return ratings.where(passes_checks())
 
 
 def lateness_seconds(received_at: str = "received_at", ts: str = "ts"):
@@ -163,6 +167,25 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     return counts.select("rating", "n", (F.col("n") / F.lit(float(total))).alias("share"))
 
 
+def drift_by_month(ratings: DataFrame) -> DataFrame:
+    """Ten rows per UTC month of ``ts``, one per half-star value, to spot changes of scale.
+
+    Returns month (its first day), rating, n, share (of the month's valid
+    rows), n_month and mean_rating.  Values off the grid count only in the last
+    two; rows whose ``ts`` is NULL or outside the years 1 to 9999 are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
+    dated = valid(ratings).where(F.col("ts").between(*CALENDAR_SECONDS)).select(F.trunc(day, "month").alias("month"), "rating")
+    months = dated.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_month"),
+        F.avg("rating").alias("mean_rating"),
+        F.array(*[F.count_if(F.col("rating") == stars) for stars in HALF_STARS]).alias("given"),
+    )
+    values = [F.struct(F.lit(stars).alias("rating"), F.col("given")[i].alias("n")) for i, stars in enumerate(HALF_STARS)]
+    rows = months.select("month", F.inline(F.array(*values)), "n_month", "mean_rating")
+    return rows.select("month", "rating", "n", (F.col("n") / F.col("n_month")).alias("share"), "n_month", "mean_rating")
+
+
 def movie_genres(movies: DataFrame) -> DataFrame:
     """``movie_id, genre``: each genre a film lists, once per film; NULL lists none."""
     return movies.select(

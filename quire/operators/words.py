@@ -74,6 +74,22 @@ def word_count_by_file(lines: DataFrame, line: str = "line", path: str = "path")
     return count_by(words(lines, line, keep=(path,)), path, "word")
 
 
+def adjacent_words(lines: DataFrame, line: str = "line", path: str = "path") -> DataFrame:
+    """``path, first, second, n``: neighbouring tokens of one line, per file and, with path NULL, overall.
+
+    Pairs keep their order and may overlap; none spans two lines.  The overall
+    counts add up those of the files, so the lines are read once.
+    """
+    found = tokens(line)
+    others = F.greatest(F.size(found) - 1, F.lit(0))
+    pairs = F.zip_with(
+        F.slice(found, F.lit(1), others), F.slice(found, F.lit(2), others), lambda a, b: F.struct(a.alias("first"), b.alias("second"))
+    )
+    by_file = count_by(lines.select(F.col(path).alias("path"), F.inline(pairs)), "path", "first", "second")
+    sets = [["path", "first", "second"], ["first", "second"]]
+    return by_file.groupingSets(sets, "path", "first", "second").agg(F.sum("n").alias("n"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: ``rank, word, n``.
 

@@ -44,6 +44,11 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_count_by_file(corpus_lines(spark, data_dir))
 
 
+def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of neighbouring words per file, and over the corpus with path NULL."""
+    return W.adjacent_words(corpus_lines(spark, data_dir))
+
+
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words with gap-free ranks."""
     return W.top_words(word_count_table(spark, data_dir), k)
@@ -110,6 +115,15 @@ WORD_COUNT_BY_FILE_SQL = CORPUS_TOKENS_CTE + """
 SELECT path, word, count(*) AS n FROM words GROUP BY path, word
 """
 
+WORD_COOCCURRENCE_SQL = CORPUS_TOKENS_CTE + """
+, pairs AS (
+  SELECT path, unnest(tokens[:len(tokens) - 1]) AS first, unnest(tokens[2:]) AS second
+  FROM toks WHERE len(tokens) > 1)
+SELECT path, first, second, count(*) AS n FROM pairs GROUP BY path, first, second
+UNION ALL
+SELECT NULL, first, second, count(*) FROM pairs GROUP BY first, second
+"""
+
 TOP_WORDS_SQL = CORPUS_TOKENS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
 FROM (SELECT word, count(*) AS n FROM words GROUP BY word)

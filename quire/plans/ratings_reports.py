@@ -66,6 +66,23 @@ FROM ratings
 """
 
 
+def rating_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and share of each half-star value per month of the feed."""
+    return R.drift_by_month(_ratings(spark, data_dir))
+
+
+RATING_DRIFT_BY_MONTH_SQL = f"""
+WITH used AS (
+  SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER)) AS DATE) AS month, rating
+  FROM ratings WHERE {VALID_RATING_SQL} AND ts BETWEEN -62135596800 AND 253402300799),
+months AS (SELECT month, count(*) AS n_month, avg(rating) AS mean_rating FROM used GROUP BY month),
+stars AS (SELECT CAST(i AS DOUBLE) / 2 AS rating FROM range(1, 11) AS t(i)),
+given AS (SELECT month, rating, count(*) AS n FROM used GROUP BY month, rating)
+SELECT m.month, s.rating, coalesce(g.n, 0) AS n, coalesce(g.n, 0) / m.n_month AS share, m.n_month, m.mean_rating
+FROM months m CROSS JOIN stars s LEFT JOIN given g ON g.month = m.month AND g.rating = s.rating
+"""
+
+
 def preview_movies(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` films with the smallest ids, numbered in id order."""
     return R.preview(_movies(spark, data_dir), n, "movie_id")

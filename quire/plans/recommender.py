@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.functions.validity import passes_checks, reject_reason
 from quire.operators import evaluation as E
 from quire.operators import recommender as M
-from quire.operators.ratings import preview, row_counts, valid, with_reason
+from quire.operators.ratings import preview, row_counts, valid
+from quire.session import scratch_path
+from quire.sources.csv import MOVIES_CSV_SCHEMA, RATINGS_CSV_SCHEMA, read_csv_typed
 
 log = logging.getLogger(__name__)
 
@@ -56,39 +59,48 @@ def personal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid(_read(spark, data_dir, "personal_ratings", RATINGS_SCHEMA)).select(*FIT_COLUMNS)
 
 
-def als_fit(spark: SparkSession, data_dir: str, rank: int = 8) -> DataFrame:
+def als_fit(spark: SparkSession, data_dir: str, rank: int = 8, blocks: int | None = None) -> DataFrame:
     """Factors of a rank-8 model fitted on the training split."""
-    return M.factors(M.fit(splits(spark, data_dir)["train"], rank))
+    return M.factors(M.fit(splits(spark, data_dir)["train"], rank, blocks=blocks))
 
 
-def als_score(spark: SparkSession, data_dir: str, rank: int = 8) -> DataFrame:
+def als_score(spark: SparkSession, data_dir: str, rank: int = 8, blocks: int | None = None) -> DataFrame:
     """Predictions for validation rows, and for the same rows under an unseen user."""
     parts = splits(spark, data_dir)
-    model = M.fit(parts["train"], rank)
+    model = M.fit(parts["train"], rank, blocks=blocks)
     # Each validation row once as is and once under the unseen user, from one scan.
     both = F.explode(F.array(F.col("user_id"), F.lit(UNSEEN_USER).cast("bigint")))
     pairs = parts["validation"].select(both.alias("user_id"), "movie_id", "rating")
     return M.score(model, pairs).select("user_id", "movie_id", "rating", "prediction")
 
 
-def als_rank_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE of ranks 4, 8 and 12; the lowest is chosen."""
+def als_rank_search(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, blocks: int | None = None
+) -> DataFrame:
+    """Validation RMSE of ranks 4, 8 and 12; the lowest is chosen.
+
+    The chosen model is saved to ``model_dir``, by default a new folder below the
+    session's checkpoint folder, whose name is logged.
+    """
     parts = splits(spark, data_dir)
-    best, results = M.search_rank(parts["train"], parts["validation"])
+    best, results = M.search_rank(parts["train"], parts["validation"], blocks=blocks)
+    model_dir = model_dir or scratch_path(spark, "rank-model")
+    best.model.save(model_dir)
+    log.info("model of rank %d saved to %s", best.rank, model_dir)
     return M.search_table(spark, best, results)
 
 
-def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_holdout_rmse(spark: SparkSession, data_dir: str, blocks: int | None = None) -> DataFrame:
     """Test RMSE of the rank chosen on validation, cold-start rows counted apart."""
     parts = splits(spark, data_dir)
-    best, _ = M.search_rank(parts["train"], parts["validation"])
+    best, _ = M.search_rank(parts["train"], parts["validation"], blocks=blocks)
     return M.assess(best.model, parts["test"])
 
 
 def _search_and_test(
-    spark: SparkSession, train: DataFrame, validation: DataFrame, test: DataFrame
+    spark: SparkSession, train: DataFrame, validation: DataFrame, test: DataFrame, blocks: int | None = None
 ) -> tuple[M.Candidate, list[tuple]]:
-    best, results = M.search_rank(train, validation)
+    best, results = M.search_rank(train, validation, blocks=blocks)
     t = M.assess(best.model, test).first()
     rows = [
         (
@@ -117,49 +129,82 @@ def _retrain_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[
     return train, parts
 
 
-def als_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_retrain(spark: SparkSession, data_dir: str, blocks: int | None = None) -> DataFrame:
     """The rank search and test after appending personal ratings to training."""
     train, parts = _retrain_parts(spark, data_dir)
-    _, rows = _search_and_test(spark, train, parts["validation"], parts["test"])
+    _, rows = _search_and_test(spark, train, parts["validation"], parts["test"], blocks)
     return spark.createDataFrame(rows, PHASE_COLUMNS)
 
 
-def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10, blocks: int | None = None) -> DataFrame:
     """Ten unrated catalogue films per personal user from the retrained winner."""
     train, parts = _retrain_parts(spark, data_dir)
-    best, _ = M.search_rank(train, parts["validation"])
+    best, _ = M.search_rank(train, parts["validation"], blocks=blocks)
     personal = _read(spark, data_dir, "personal_ratings", RATINGS_SCHEMA)
     movies = _read(spark, data_dir, "movies", MOVIES_SCHEMA)
     return M.recommend(best.model, personal.select("user_id"), personal, movies, n)
 
 
 def recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole recommender workflow, one row per phase and rank.
+    """The recommender workflow over the tables movies, ratings and personal_ratings."""
+    return run_workflow(
+        _read(spark, data_dir, "movies", MOVIES_SCHEMA),
+        _read(spark, data_dir, "ratings", RATINGS_SCHEMA),
+        _read(spark, data_dir, "personal_ratings", RATINGS_SCHEMA),
+    )
+
+
+def read_csv_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The recommender's tables from ``movies.csv``, ``ratings.csv`` and ``myratings.csv`` in ``folder``."""
+    films = read_csv_typed(spark, f"{folder}/movies.csv", MOVIES_CSV_SCHEMA, multi_line=True)
+    tables = {"movies": films.toDF("movie_id", "title", "genres")}
+    for name, file in (("ratings", "ratings.csv"), ("personal_ratings", "myratings.csv")):
+        tables[name] = read_csv_typed(spark, f"{folder}/{file}", RATINGS_CSV_SCHEMA).toDF(*FIT_COLUMNS)
+    return tables
+
+
+def recommender_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """``dataset, n, n_usable`` for a folder of CSV files, after logging a preview and the rejected rows."""
+    tables = read_csv_inputs(spark, folder)
+    report_inputs(**tables)
+    usable = {name: F.col("movie_id").isNotNull() if name == "movies" else passes_checks() for name in tables}
+    counts = [
+        table.agg(F.count(F.lit(1)).alias("n"), F.count_if(usable[name]).alias("n_usable")).select(F.lit(name).alias("dataset"), "n", "n_usable")
+        for name, table in tables.items()
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
-    Loads films and ratings with declared schemas, logs a preview and the
-    row counts, drops and counts rows ALS cannot take, splits by the id
-    hash, tunes the rank on validation and tests the winner (phase 'base'),
-    then repeats with personal ratings appended to training ('personal').
-    """
-    movies = _read(spark, data_dir, "movies", MOVIES_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    ratings = _read(spark, data_dir, "ratings", RATINGS_SCHEMA)
-    personal = _read(spark, data_dir, "personal_ratings", RATINGS_SCHEMA)
+
+def report_inputs(movies: DataFrame, ratings: DataFrame, personal_ratings: DataFrame) -> None:
+    """Log the first films and ratings, the row counts, and how many ratings cannot be used."""
     log.info("first films: %s", [tuple(r) for r in preview(movies, 3, "movie_id").collect()])
-    counts = row_counts({"movies": movies, "ratings": ratings, "personal_ratings": personal})
+    log.info("some ratings: %s", [tuple(r) for r in ratings.limit(3).collect()])
+    counts = row_counts({"movies": movies, "ratings": ratings, "personal_ratings": personal_ratings})
     log.info("rows loaded: %s", {r["dataset"]: r["n"] for r in counts.collect()})
-    rejected = with_reason(ratings).where(F.col("reason").isNotNull()).groupBy("reason").count()
-    log.info("ratings rejected before fitting: %s", {r[0]: r[1] for r in rejected.collect()})
+    for name, rows in (("ratings", ratings), ("personal ratings", personal_ratings)):
+        reasons = rows.groupBy(reject_reason().alias("reason")).count().where("reason is not null")
+        log.info("%s rejected before fitting: %s", name, {r[0]: r[1] for r in reasons.collect()})
+
 
+def run_workflow(movies: DataFrame, ratings: DataFrame, personal: DataFrame, blocks: int | None = None) -> DataFrame:
+    """The whole recommender workflow, one row per phase and rank.
+
+    Logs a preview and the row counts, drops and counts rows ALS cannot take,
+    splits by the id hash, tunes the rank on validation and tests the winner
+    (phase 'base'), then repeats with personal ratings appended to training
+    ('personal').  ``blocks`` is passed to every fit.
+    """
+    spark = ratings.sparkSession
+    report_inputs(movies, ratings, personal)
     parts = E.parts(E.hash_split(valid(ratings)))
     test = parts["test"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, base = _search_and_test(spark, parts["train"], parts["validation"], test)
+        _, base = _search_and_test(spark, parts["train"], parts["validation"], test, blocks)
         extra = valid(personal).select(*FIT_COLUMNS)
         train2 = parts["train"].select(*FIT_COLUMNS).union(extra)
-        _, pers = _search_and_test(spark, train2, parts["validation"], test)
+        _, pers = _search_and_test(spark, train2, parts["validation"], test, blocks)
     finally:
         test.unpersist()
-        movies.unpersist()
     rows = [("base", *r) for r in base] + [("personal", *r) for r in pers]
     return spark.createDataFrame(rows, "phase string, " + PHASE_COLUMNS)
 

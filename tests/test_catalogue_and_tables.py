@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators.catalogue import matching, pattern_counts, rows_per_value
+from quire.operators.catalogue import matching, pattern_counts, rows_per_musical_key, rows_per_value
 from quire.session import fresh_database
 from quire.sources.tables import drop_table, query_table, replace_table, save_table
 
@@ -64,3 +64,15 @@ def test_replace_from_rows_of_the_same_table(spark, works):
     replace_table(spark, spark.table(name).where(F.col("K").isNotNull()), name)
     assert sorted(r.K for r in spark.table(name).collect()) == [1, 2, 2, 3, 4, 6, 7]
     assert [t.name for t in spark.catalog.listTables(name.split(".")[0])] == ["works"]
+
+
+def test_musical_keys_in_all_spellings(spark):
+    keys = ["Eb min.", "E♭ minor", " EB  MINOR ", "c# dorian", "major", "dorian", "D major / A major", "H major", "B minor.", None, "a maj"]
+    rows = rows_per_musical_key(spark.createDataFrame([(k,) for k in keys], "key string")).collect()
+    assert {(r.tonic, r.mode): (r.n, r.raw_keys) for r in rows} == {
+        ("Eb", "minor"): (3, [" EB  MINOR ", "Eb min.", "E♭ minor"]),
+        ("C#", "dorian"): (1, ["c# dorian"]),
+        ("A", "major"): (1, ["a maj"]),
+        (None, "major"): (1, ["major"]),
+        (None, None): (5, ["B minor.", "D major / A major", "H major", "dorian"]),
+    }

@@ -15,6 +15,7 @@ JOBS = [
     (ratings_reports, "top_rated_movies"),
     (ratings_reports, "user_activity"),
     (ratings_reports, "rating_histogram"),
+    (ratings_reports, "rating_drift_by_month"),
     (ratings_reports, "genre_stats"),
     (ratings_reports, "count_by_key"),
     (ratings_reports, "movies_without_ratings"),
@@ -24,6 +25,7 @@ JOBS = [
     (ratings_reports, "ratings_upsert_latest"),
     (catalogue, "pattern_counts"),
     (catalogue, "works_per_key"),
+    (catalogue, "works_key_normalized"),
     (catalogue, "table_save"),
     (catalogue, "table_replace"),
     (catalogue, "filter_like"),
@@ -39,6 +41,7 @@ JOBS = [
     (corpus, "split_tokens"),
     (corpus, "explode_tokens"),
     (corpus, "word_count_by_file"),
+    (corpus, "word_cooccurrence"),
     (corpus, "top_words"),
     (corpus, "word_count_case_folded"),
     (corpus, "file_line_stats"),
@@ -72,7 +75,10 @@ def test_odd_tables_match_sql(spark, data_root):
         (ratings_reports, "ratings_summary"),
         (ratings_reports, "movie_rating_stats"),
         (ratings_reports, "ratings_upsert_latest"),
+        (ratings_reports, "rating_drift_by_month"),
         (catalogue, "pattern_counts"),
+        (catalogue, "works_key_normalized"),
+        (corpus, "word_cooccurrence"),
         (catalogue, "works_per_key"),
         (evaluation, "cold_start_counts"),
         (corpus, "file_line_stats"),
