@@ -61,8 +61,3 @@ def cr_pieces(value: Column | str) -> Column:
         value.endswith(CR), value.substr(F.lit(1), F.length(value) - 1)
     ).otherwise(value)
     return F.split(without_crlf, CR, -1)
-
-
-def token_count(line: Column | str) -> Column:
-    """Number of tokens of ``line`` (empty tokens included)."""
-    return F.size(tokens(line))

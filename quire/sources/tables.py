@@ -45,8 +45,3 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
 def query_table(spark: SparkSession, sql: str, **args) -> DataFrame:
     """Run parameterized SQL, e.g. ``SELECT k FROM IDENTIFIER(:t) WHERE key LIKE :p``."""
     return spark.sql(sql, args=args)
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from quire.operators import evaluation as E
@@ -113,3 +114,20 @@ def test_recommender_run_quality_bar(spark, sf_small):
         base = scored.agg(F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rating"), 2)))).first()[0]
         assert chosen[0].n_scored_test == scored.count()
         assert chosen[0].test_rmse < base
+
+
+def test_workflow_from_csv_files(spark, sf_small, tmp_path):
+    for table, file, columns in (
+        ("movies", "movies.csv", ["movie_id", "title", "genres"]),
+        ("ratings", "ratings.csv", P.FIT_COLUMNS),
+        ("personal_ratings", "myratings.csv", P.FIT_COLUMNS),
+    ):
+        spark.read.parquet(f"{sf_small}/{table}.parquet").select(columns).write.csv(f"{tmp_path}/{file}", header=True, escape='"')
+    out = P.run_workflow(*P.read_csv_inputs(spark, str(tmp_path)).values()).collect()
+    assert [(r.phase, r.rank) for r in out] == [(phase, rank) for phase in ("base", "personal") for rank in M.RANKS]
+    assert sum(r.chosen for r in out) == 2
+
+
+def test_chosen_model_can_be_loaded(spark, sf_small, tmp_path):
+    results = P.als_rank_search(spark, sf_small, model_dir=f"{tmp_path}/model", blocks=3).collect()
+    assert ALSModel.load(f"{tmp_path}/model").rank == next(r.rank for r in results if r.chosen)
