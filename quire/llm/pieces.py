@@ -113,12 +113,12 @@ class Vocabulary(dict):
 
     def part_ids(self, part: str) -> bytes:
         """The ids of a part of a text that starts with its first character or a space after another character."""
-        return b"".join(map(self.__getitem__, CHUNKS.findall(part)))
+        return b"".join(map(self.__getitem__, CHUNKS.findall(part.replace(SPACE, " "))))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, which gets a space in front unless it is empty."""
         found = []
-        for block in blocks(" " + text.replace(SPACE, " ") if text else ""):
+        for block in blocks(" " + text if text else ""):
             if len(self) > CACHED_CHUNKS:
                 # Chunks seen early are the frequent ones; the later half goes.
                 for chunk in list(self)[CACHED_CHUNKS // 2 :]:
