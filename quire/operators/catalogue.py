@@ -63,3 +63,17 @@ def rows_per_musical_key(df: DataFrame, key: str = "key") -> DataFrame:
 def rows_per_value(df: DataFrame, column: str) -> DataFrame:
     """``column, n``: rows per exact value, NULL as one group."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+
+
+def number_status(works: DataFrame, number: str = "k") -> DataFrame:
+    """One row per distinct row of ``works``, with ``n_copies`` and ``status``.
+
+    'no_number' if ``number`` is NULL, 'number_reused' if another distinct row has the same one,
+    else 'clean'.  Copies collapse before the shuffle; rows without a number never meet in a join.
+    """
+    distinct = works.groupBy(*works.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    per_number = distinct.where(F.col(number).isNotNull()).groupBy(F.col(number).alias("_number")).agg(F.count(F.lit(1)).alias("_rows"))
+    reused = per_number.where("_rows > 1").select("_number", F.lit(True).alias("_reused"))
+    status = F.when(F.col(number).isNull(), "no_number").when(F.col("_reused"), "number_reused").otherwise("clean")
+    joined = distinct.join(reused, F.col(number) == F.col("_number"), "left")
+    return joined.select(*works.columns, "n_copies", status.alias("status"))

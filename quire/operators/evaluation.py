@@ -121,14 +121,12 @@ def best_candidate(
     r = F.col(rmse_col)
     finite = scores.where(r.isNotNull() & ~F.isnan(r) & (r < F.lit(float("inf"))))
     everything = Window.partitionBy(F.lit(0))
-    best = F.min(r).over(everything)
-    tied = finite.withColumn("_best", best).where(r <= F.col("_best") * (1 + rel_tol))
-    first = Window.partitionBy(F.lit(0)).orderBy(F.col(position).asc())
-    winner = tied.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
-    winner = winner.drop("_best", "_rn")
-    if winner.limit(1).count() == 0:
+    tied = finite.withColumn("_best", F.min(r).over(everything)).where(r <= F.col("_best") * (1 + rel_tol)).drop("_best")
+    # One row, taken once: the scores may come from a scan of the whole feed.
+    winner = tied.orderBy(position).take(1)
+    if not winner:
         raise ValueError("no candidate has a finite RMSE; nothing can be chosen")
-    return winner
+    return scores.sparkSession.createDataFrame(winner, scores.schema)
 
 
 def unseen_ids(labelled: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.validity import is_valid, passes_checks, reject_reason
 from quire.operators.joins import broadcast_if_small
+from quire.session import checkpoint_root
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts", "received_at")
 
@@ -31,6 +32,7 @@ LATENESS_BUCKETS = (
     ("7d_30d", 2592000),
 )
 LATEST_BUCKET = "over_30d"
+DAY_SECONDS = 86_400
 MAX_EXACT_SECONDS = 9 * 10**12
 
 HALF_STARS = tuple(n / 2 for n in range(1, 11))
@@ -155,6 +157,49 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rater_agreement(ratings: DataFrame) -> DataFrame:
+    """``user_id, n, rms_diff``: how far a user's valid ratings lie from what others gave the same films.
+
+    A film's mean without the user comes from the film's sums minus the user's own, so a film
+    that everyone rated costs one row per user in the join, and one row per task before it.
+    Ratings of films that nobody else rated are not compared; users with no others have no row.
+    """
+    cells = valid(ratings).groupBy("user_id", "movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    own = cells.groupBy("user_id", "movie_id").agg(
+        F.sum("n").alias("own_n"), F.sum(F.col("n") * F.col("rating")).alias("own_sum"), F.collect_list(F.struct("rating", "n")).alias("given")
+    )
+    films = own.groupBy("movie_id").agg(F.sum("own_n").alias("film_n"), F.sum("own_sum").alias("film_sum"))
+    others = (F.col("film_sum") - F.col("own_sum")) / (F.col("film_n") - F.col("own_n"))
+    compared = own.join(films, "movie_id").where("film_n > own_n").select("user_id", others.alias("others"), F.inline("given"))
+    square = F.pow(F.col("rating") - F.col("others"), 2)
+    return compared.groupBy("user_id").agg(F.sum("n").alias("n"), F.sqrt(F.sum(F.col("n") * square) / F.sum("n")).alias("rms_diff"))
+
+
+def means_as_of(ratings: DataFrame) -> DataFrame:
+    """Valid ratings with a ``ts``, each with ``n_before`` and ``mean_before``: its film as known just before.
+
+    A rating is known from its ``ts`` or its arrival on, whichever is later, and counts for
+    ratings with a greater ``ts``.  Both moments of every rating are put in order within a film and
+    day; what earlier days add comes from one total per film and day, so no task holds a whole film.
+    """
+    used = valid(ratings).where(F.col("ts").isNotNull()).select(*RATING_COLUMNS)
+    # In whole seconds: a rating that arrives within a second is not known at its start.
+    known = F.greatest("ts", F.floor(F.unix_micros("received_at") / 1_000_000))
+    moments = F.array(F.struct(F.col("ts").alias("at"), F.lit(0).alias("known")), F.struct(known.alias("at"), F.lit(1).alias("known")))
+    events = used.select(*RATING_COLUMNS, F.inline(moments)).withColumn("day", F.floor(F.col("at") / DAY_SECONDS))
+    counted = [F.sum("known").alias("n"), F.sum(F.col("known") * F.col("rating")).alias("total")]
+    earlier = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("movie_id", "day").agg(*counted)
+    days = days.select("movie_id", "day", F.sum("n").over(earlier).alias("days_n"), F.sum("total").over(earlier).alias("days_total"))
+    # At equal times the rating that asks comes before those that become known.
+    today = Window.partitionBy("movie_id", "day").orderBy("at", "known")
+    asked = events.select("*", *[c.over(today).alias(name) for c, name in zip((F.sum("known"), F.sum(F.col("known") * F.col("rating"))), ("n", "total"))])
+    joined = asked.where("known = 0").join(days, ["movie_id", "day"])
+    n = F.coalesce("days_n", F.lit(0)) + F.col("n")
+    total = F.coalesce("days_total", F.lit(0.0)) + F.col("total")
+    return joined.select(*RATING_COLUMNS, n.alias("n_before"), F.when(n > 0, total / n).alias("mean_before"))
+
+
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """``rating, n, share`` over valid rows.
 
@@ -162,7 +207,8 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     is not bounded by construction; the total is therefore taken as one
     number rather than by a window that would gather every value in one task.
     """
-    counts = valid(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(ratings.sparkSession)
+    counts = valid(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.select("rating", "n", (F.col("n") / F.lit(float(total))).alias("share"))
 

@@ -15,6 +15,7 @@ task, not one row per occurrence.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 
 import pandas as pd
@@ -121,6 +122,26 @@ def case_folded_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def file_keywords(lines: DataFrame, files: DataFrame, line: str = "line", path: str = "path", k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each file apart: ``path, pos, word, n, n_files, score``.
+
+    Words are tokens without case, composition and outer ASCII punctuation.  The score is
+    ``n * ln((F + 1) / (n_files + 1))`` for a word found n times in the file and in n_files of all F
+    files, the distinct paths of ``files``; ties go to the smaller word.  Words are counted per
+    file before anything else, and each task keeps at most ``k`` words of a file for the ranking.
+    """
+    counts = word_count_by_file(lines, line, path)
+    word = F.btrim(fold_case(F.col("word")), F.lit(string.punctuation))
+    counts = counts.select(F.col(path).alias("path"), word.alias("word"), "n").where("word != ''")
+    counts = counts.groupBy("path", "word").agg(F.sum("n").alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    n_files = files.agg(F.count_distinct(path)).first()[0]
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(n_files + 1.0) / (F.col("n_files") + 1)))
+    order = Window.partitionBy("path").orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= k)
+    return ranked.select("path", "pos", "word", "n", "n_files", "score")
+
+
 def file_line_stats(lines: DataFrame, line: str = "line", path: str = "path") -> DataFrame:
     """Per file: lines, empty lines, blank lines, tokens, characters, most tokens on a line."""
     n_tok = F.size(tokens(line))

@@ -59,6 +59,11 @@ def word_count_case_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.case_folded_counts(word_count_table(spark, data_dir))
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best set each file apart from the rest of the corpus."""
+    return W.file_keywords(corpus_lines(spark, data_dir), read_table(spark, data_dir, "corpus_lines"))
+
+
 def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, empty and blank lines, tokens, characters, longest line in tokens."""
     return W.file_line_stats(corpus_lines(spark, data_dir))
@@ -134,6 +139,17 @@ WORD_COUNT_CASE_FOLDED_SQL = CORPUS_TOKENS_CTE + """
 SELECT lower(nfc_normalize(word)) AS word, count(*) AS n FROM words GROUP BY 1
 """
 
+FILE_KEYWORDS_SQL = CORPUS_TOKENS_CTE + r"""
+, counts AS (
+  SELECT path, trim(lower(nfc_normalize(word)), '!"#$%&''()*+,-./:;<=>?@[\]^_`{|}~') AS word, count(*) AS n FROM words GROUP BY 1, 2),
+spread AS (SELECT word, count(*) AS n_files FROM counts WHERE word <> '' GROUP BY word),
+scored AS (
+  SELECT path, word, n, n_files, n * ln(((SELECT count(DISTINCT path) FROM corpus_lines) + 1.0::DOUBLE) / (n_files + 1)) AS score
+  FROM counts JOIN spread USING (word))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS pos, word, n, n_files, score
+FROM scored QUALIFY pos <= 10
+"""
+
 FILE_LINE_STATS_SQL = CORPUS_TOKENS_CTE + """
 SELECT path, count(*) AS n_lines,
        count(*) FILTER (WHERE line = '') AS n_empty,

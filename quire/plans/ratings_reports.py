@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.validity import VALID_RATING_SQL
 from quire.operators import ratings as R
+from quire.operators import similarity as S
 from quire.operators.catalogue import rows_per_value
 from quire.operators.words import heavy_hitters
 from quire.plans import snapshots
@@ -308,3 +309,74 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
       FROM u)
 WHERE rn = 1
 """
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each account's ratings lie from what others gave the same films."""
+    return R.rater_agreement(_ratings(spark, data_dir))
+
+
+RATER_AGREEMENT_SQL = f"""
+WITH used AS (SELECT user_id, movie_id, rating FROM ratings WHERE {VALID_RATING_SQL}),
+own AS (SELECT user_id, movie_id, count(*) AS n, sum(rating) AS s FROM used GROUP BY ALL),
+film AS (SELECT movie_id, sum(n) AS n, sum(s) AS s FROM own GROUP BY movie_id)
+SELECT user_id, count(*) AS n, sqrt(avg(pow(rating - (film.s - own.s) / (film.n - own.n), 2))) AS rms_diff
+FROM used JOIN own USING (user_id, movie_id) JOIN film USING (movie_id)
+WHERE film.n > own.n GROUP BY user_id
+"""
+
+
+def ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating with its film's mean as known just before it, for training without seeing the future."""
+    return R.means_as_of(_ratings(spark, data_dir))
+
+
+RATINGS_AS_OF_SQL = f"""
+WITH used AS (
+  SELECT *, row_number() OVER () AS id, greatest(ts, CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT)) AS known
+  FROM ratings WHERE {VALID_RATING_SQL} AND ts IS NOT NULL)
+SELECT r.user_id, r.movie_id, r.rating, r.ts, r.received_at, count(o.id) AS n_before, avg(o.rating) AS mean_before
+FROM used r LEFT JOIN used o ON o.movie_id = r.movie_id AND o.known < r.ts
+GROUP BY r.id, r.user_id, r.movie_id, r.rating, r.ts, r.received_at
+"""
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film the ten that its raters judge most alike."""
+    return S.similar_by_raters(_movies(spark, data_dir), _ratings(spark, data_dir))
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH given AS (
+  SELECT user_id, movie_id, avg(rating) AS stars FROM ratings SEMI JOIN movies USING (movie_id) WHERE {VALID_RATING_SQL} GROUP BY ALL),
+dev AS (SELECT user_id, movie_id, stars - avg(stars) OVER (PARTITION BY user_id) AS d FROM given),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_users, sum(a.d * b.d) AS ab, sum(a.d * a.d) AS aa, sum(b.d * b.d) AS bb
+  FROM dev a JOIN dev b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 50),
+alike AS (SELECT movie_id, similar_id, ab / sqrt(aa * bb) AS similarity, n_users FROM pairs WHERE aa > 1e-9 AND bb > 1e-9)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS INTEGER) AS pos,
+       similar_id, similarity, n_users
+FROM alike QUALIFY pos <= 10
+"""
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of films with equal or nearly equal titles: double entries, remakes, misspellings."""
+    return S.similar_titles(_movies(spark, data_dir))
+
+
+SIMILAR_TITLES_SQL = r"""
+WITH texts AS (SELECT movie_id, regexp_replace(trim(lower(nfc_normalize(title)), ' '), ' *\([0-9]{4}\)$', '') AS t FROM movies WHERE title IS NOT NULL),
+sets AS (SELECT DISTINCT movie_id, substr(t, unnest(range(1, greatest(length(t) - 2, 1) + 1)), 3) AS piece FROM texts WHERE t <> ''),
+sizes AS (SELECT movie_id, count(*) AS n FROM sets GROUP BY movie_id),
+shared AS (
+  SELECT a.movie_id, b.movie_id AS other_id, count(*) AS n FROM sets a JOIN sets b ON a.piece = b.piece AND a.movie_id < b.movie_id GROUP BY ALL)
+SELECT s.movie_id, other_id, s.n / (x.n + y.n - s.n) AS similarity
+FROM shared s JOIN sizes x ON x.movie_id = s.movie_id JOIN sizes y ON y.movie_id = other_id
+WHERE s.n * 5 >= (x.n + y.n - s.n) * 4
+"""
+
+
+def film_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of films that many users like together, for bundles and themed lists."""
+    return S.liked_sets(_ratings(spark, data_dir))

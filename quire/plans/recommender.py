@@ -145,6 +145,43 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10, blocks: int
     return M.recommend(best.model, personal.select("user_id"), personal, movies, n)
 
 
+def recommend_top_n_batch(spark: SparkSession, data_dir: str, n: int = 10, blocks: int | None = None) -> DataFrame:
+    """Ten unrated catalogue films for every user of the feed and every personal user.
+
+    The rank is the one chosen after retraining; the model is then fitted to all valid rows.
+    Films that any row, valid or not, pairs with a user are left out.
+    """
+    train, parts = _retrain_parts(spark, data_dir)
+    best, _ = M.search_rank(train, parts["validation"], blocks=blocks)
+    tables = [_read(spark, data_dir, name, RATINGS_SCHEMA) for name in ("ratings", "personal_ratings")]
+    rows = tables[0].unionByName(tables[1])
+    used = valid(rows)
+    model = M.fit(used, best.rank, blocks=blocks)
+    return M.recommend(model, used.select("user_id"), rows, _read(spark, data_dir, "movies", MOVIES_SCHEMA), n)
+
+
+def new_user_factors(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, target_dir: str | None = None
+) -> DataFrame:
+    """Add the personal users to a saved model and return their factors and those of all films.
+
+    ``model_dir`` is a model that :func:`als_rank_search` saved; without one, that search runs
+    first.  The model with the new users is saved to ``target_dir``, by default a new folder below the
+    session's checkpoint folder, and scores them like any other user.
+    """
+    if model_dir is None:
+        model_dir = scratch_path(spark, "rank-model")
+        als_rank_search(spark, data_dir, model_dir)
+    target_dir = target_dir or scratch_path(spark, "model-with-new-users")
+    personal = personal_rows(spark, data_dir)
+    model = M.add_users(spark, model_dir, personal, target_dir)
+    log.info("model with new users saved to %s", target_dir)
+    everyone = M.factors(model)
+    return everyone.join(personal.select(F.col("user_id").alias("id"), F.lit("user").alias("side")).distinct(), ["side", "id"], "left_semi").unionByName(
+        everyone.where("side = 'item'")
+    )
+
+
 def recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender workflow over the tables movies, ratings and personal_ratings."""
     return run_workflow(

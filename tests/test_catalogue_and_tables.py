@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators.catalogue import matching, pattern_counts, rows_per_musical_key, rows_per_value
+from quire.operators.catalogue import matching, number_status, pattern_counts, rows_per_musical_key, rows_per_value
+from quire.plans import catalogue
 from quire.session import fresh_database
 from quire.sources.tables import drop_table, query_table, replace_table, save_table
 
@@ -76,3 +77,33 @@ def test_musical_keys_in_all_spellings(spark):
         (None, "major"): (1, ["major"]),
         (None, None): (5, ["B minor.", "D major / A major", "H major", "dorian"]),
     }
+
+
+def test_reused_and_missing_numbers_are_set_aside(works):
+    got = {(r.K, r.Key): (r.n_copies, r.status) for r in number_status(works, "K").collect()}
+    assert got[(2, "G major")] == (2, "clean")
+    assert got[(None, "C minor")] == (1, "no_number")
+    assert sum(n for n, _ in got.values()) == len(WORKS)
+    reused = works.union(works.where("K = 1").withColumn("Key", F.lit("d minor")))
+    assert {r.status for r in number_status(reused, "K").where("K = 1").collect()} == {"number_reused"}
+
+
+def test_catalogue_clean_after_a_stop_between_its_tables(spark, sf_small, monkeypatch):
+    db = fresh_database(spark, "clean")
+    first = catalogue.catalogue_clean(spark, sf_small, db).collect()
+    written = []
+
+    def stop_at_second(session, rows, name):
+        if written:
+            raise RuntimeError("stopped")
+        written.append(name)
+        replace_table(session, rows, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalogue, "replace_table", stop_at_second)
+        with pytest.raises(RuntimeError, match="stopped"):
+            catalogue.catalogue_clean(spark, sf_small, db)
+    assert spark.table(f"{db}.works_clean").where("status <> 'clean'").isEmpty()
+    again = catalogue.catalogue_clean(spark, sf_small, db).collect()
+    assert sorted(map(str, again)) == sorted(map(str, first))
+    assert spark.table(f"{db}.works_review").count() == sum(r.status != "clean" for r in first)

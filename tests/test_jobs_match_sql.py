@@ -23,6 +23,11 @@ JOBS = [
     (ratings_reports, "orphan_ratings"),
     (ratings_reports, "ratings_validate"),
     (ratings_reports, "ratings_upsert_latest"),
+    (ratings_reports, "rater_agreement"),
+    (ratings_reports, "ratings_as_of"),
+    (ratings_reports, "similar_movies"),
+    (ratings_reports, "similar_titles"),
+    (catalogue, "catalogue_clean"),
     (catalogue, "pattern_counts"),
     (catalogue, "works_per_key"),
     (catalogue, "works_key_normalized"),
@@ -45,6 +50,7 @@ JOBS = [
     (corpus, "top_words"),
     (corpus, "word_count_case_folded"),
     (corpus, "file_line_stats"),
+    (corpus, "file_keywords"),
 ]
 
 
@@ -76,6 +82,12 @@ def test_odd_tables_match_sql(spark, data_root):
         (ratings_reports, "movie_rating_stats"),
         (ratings_reports, "ratings_upsert_latest"),
         (ratings_reports, "rating_drift_by_month"),
+        (ratings_reports, "rater_agreement"),
+        (ratings_reports, "ratings_as_of"),
+        (ratings_reports, "similar_movies"),
+        (ratings_reports, "similar_titles"),
+        (catalogue, "catalogue_clean"),
+        (corpus, "file_keywords"),
         (catalogue, "pattern_counts"),
         (catalogue, "works_key_normalized"),
         (corpus, "word_cooccurrence"),

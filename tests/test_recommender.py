@@ -131,3 +131,70 @@ def test_workflow_from_csv_files(spark, sf_small, tmp_path):
 def test_chosen_model_can_be_loaded(spark, sf_small, tmp_path):
     results = P.als_rank_search(spark, sf_small, model_dir=f"{tmp_path}/model", blocks=3).collect()
     assert ALSModel.load(f"{tmp_path}/model").rank == next(r.rank for r in results if r.chosen)
+
+
+@pytest.fixture(scope="module")
+def saved_model(spark, sf_small, tmp_path_factory):
+    folder = f"{tmp_path_factory.mktemp('saved')}/model"
+    P.als_rank_search(spark, sf_small, model_dir=folder)
+    return folder
+
+
+def test_new_users_solve_the_equation_of_the_fit(spark, sf_small, saved_model, tmp_path):
+    out = P.new_user_factors(spark, sf_small, saved_model, f"{tmp_path}/new").collect()
+    users = {r.id: np.array(r.features, dtype=float) for r in out if r.side == "user"}
+    items = {r.id: np.array(r.features, dtype=float) for r in out if r.side == "item"}
+    old = ALSModel.load(saved_model)
+    assert {film: v.tolist() for film, v in items.items()} == {r.id: list(r.features) for r in old.itemFactors.collect()}
+    rows = P.personal_rows(spark, sf_small).toPandas()
+    rows = rows[rows.movie_id.isin(items)]
+    assert set(users) == set(rows.user_id)
+    errors, baseline = [], []
+    mean = P.splits(spark, sf_small)["train"].agg(F.avg("rating")).first()[0]
+    for user, given in rows.groupby("user_id"):
+        V, r = np.stack([items[m] for m in given.movie_id]), given.rating.to_numpy()
+        left = (V.T @ V + 0.1 * len(r) * np.eye(V.shape[1])) @ users[user]
+        assert np.linalg.norm(left - V.T @ r) <= 1e-4 * np.linalg.norm(V.T @ r)
+        errors.extend(V @ users[user] - r)
+        baseline.extend(mean - r)
+    assert np.square(errors).mean() < np.square(baseline).mean()
+
+
+def test_model_with_new_users_scores_them_and_keeps_the_old(spark, sf_small, saved_model, tmp_path):
+    personal = P.personal_rows(spark, sf_small)
+    model = M.add_users(spark, saved_model, personal, f"{tmp_path}/one")
+    assert ALSModel.load(f"{tmp_path}/one").rank == model.rank
+    old = ALSModel.load(saved_model)
+    known = model.itemFactors.select(F.col("id").alias("movie_id"))
+    scored = M.score(model, personal.join(known, "movie_id", "left_semi"))
+    assert scored.count() > 0 and scored.where(F.isnan("prediction")).isEmpty()
+    assert old.userFactors.exceptAll(model.userFactors).isEmpty()
+    # In two batches, the second of which repeats some users of the first.
+    some = personal.where("user_id % 2 = 0")
+    M.add_users(spark, saved_model, some, f"{tmp_path}/some")
+    twice = M.add_users(spark, f"{tmp_path}/some", personal, f"{tmp_path}/both")
+    ours = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    theirs = twice.userFactors.collect()
+    assert len(theirs) == len(ours)
+    assert all(np.allclose(ours[r.id], r.features, atol=1e-5) for r in theirs)
+
+
+def test_user_of_unknown_films_only_is_not_added(spark, saved_model, tmp_path):
+    rows = spark.createDataFrame([(5_000_001, -3, 4.0)], "user_id bigint, movie_id bigint, rating double")
+    model = M.add_users(spark, saved_model, rows, f"{tmp_path}/same")
+    assert model.userFactors.where("id = 5000001").isEmpty()
+
+
+def test_every_user_gets_their_best_unrated_films(spark, sf_small):
+    out = P.recommend_top_n_batch(spark, sf_small)
+    rows = spark.read.parquet(f"{sf_small}/ratings.parquet").unionByName(spark.read.parquet(f"{sf_small}/personal_ratings.parquet"))
+    used = P.valid(rows)
+    assert out.join(rows, ["user_id", "movie_id"], "left_semi").isEmpty()
+    films = used.select("movie_id").distinct().join(spark.read.parquet(f"{sf_small}/movies.parquet"), "movie_id", "left_semi")
+    candidates = {r.user_id: 0 for r in used.select("user_id").distinct().collect()}
+    n_films = films.count()
+    rated = rows.join(films, "movie_id", "left_semi").groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"))
+    seen = {r.user_id: r.n for r in rated.collect()}
+    expected = {user: min(10, n_films - seen.get(user, 0)) for user in candidates if n_films > seen.get(user, 0)}
+    assert {r.user_id: r["count"] for r in out.groupBy("user_id").count().collect()} == expected
+    assert out.where("pos = 1").agg(F.avg("score")).first()[0] > used.agg(F.avg("rating")).first()[0]
