@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.packing import byte_letters
-from quire.llm.pieces import LATIN, blocks, read_model, vocabulary
+from quire.llm.pieces import LATIN, blocks, read_model, uncollected, vocabulary
 from quire.llm.tables import stored
 from quire.sources.parquet import read_table
 
 # Letters, or else anything up to a space or line end, with the white space before it.
 WORDS = re.compile(rf"\s*[{LATIN}]+(?=[ \n,.;:!?])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-CACHED_WORDS = 600_000
+LETTERS = re.compile(f" ?[{LATIN}]+")
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 40
 BROADCAST_PAIRS = 1_000_000  # about 40 MB
 ALIGNED = pa.struct(
@@ -81,17 +82,24 @@ class AlignedWords(dict):
         letters = {chr(letter): byte for byte, letter in byte_letters().items()}
         self.first_bytes = {n: bytes(letters.get(c, 0) for c in token) for token, n in self.first.get_vocab().items()}
         self.second = vocabulary(piece_model)
+        self.letters = {byte: letter for letter, byte in letters.items()}
+        self.names = [str(n) for n in range(max(*self.first_bytes, len(self.second.surfaces)) + 1)]
+
+    def first_ids(self, word: str) -> list[int]:
+        if LETTERS.fullmatch(word):  # not cut any further before merging
+            return [token.id for token in self.first.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
+        return self.first.encode(word, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> tuple[str, bytes, int] | None:
-        ids = self.first.encode(word, add_special_tokens=False).ids
+        ids = self.first_ids(word)
         others = np.frombuffer(self.second.part_ids(word), dtype=np.int32).tolist()
         parts, other_parts = [self.first_bytes[n] for n in ids], [self.second.surfaces[n] for n in others]
         found = None
         if b"".join(parts) == b"".join(other_parts) == word.encode():
-            groups, links = [], []
+            groups, links, name = [], [], self.names.__getitem__
             ends, other_ends = list(accumulate(map(len, parts))), list(accumulate(map(len, other_parts)))
             for low, high, other_low, other_high in shared_groups(ends, other_ends):
-                groups.append(f"{','.join(map(str, ids[low:high]))}|{','.join(map(str, others[other_low:other_high]))}")
+                groups.append(f"{','.join(map(name, ids[low:high]))}|{','.join(map(name, others[other_low:other_high]))}")
                 while low < high:
                     links.append(ids[low] << 32 | others[other_low])
                     # The token that ends first makes room; both do at the end of the group.
@@ -140,7 +148,8 @@ def aligner(byte_bpe: str, piece_model: bytes) -> Callable[[Column | str], Colum
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = aligned_words(byte_bpe, piece_model)
         for texts in batches:
-            rows = [known.align(text.as_py() or "") for text in texts]
+            with uncollected():
+                rows = [known.align(text.as_py() or "") for text in texts]
             links = [np.unique(row["links"], return_counts=True) for row in rows]
             pairs = np.concatenate([np.empty(0, np.int64), *[found for found, _ in links]])
             times = np.concatenate([np.empty(0, np.int64), *[n for _, n in links]])

@@ -9,9 +9,11 @@ table from the end backwards recovers the ids, in time linear in the text.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache, lru_cache
 
 import ahocorasick
@@ -131,6 +133,18 @@ class Vocabulary(dict):
         return b"".join(map(self.surfaces.__getitem__, ids.tolist())).removeprefix(b" ").decode(errors="replace")
 
 
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """Pause Python's search for reference cycles: the caches have none, and scanning them takes a third of the time."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 @cache
 def vocabulary(model: bytes) -> Vocabulary:
     """The vocabulary of a model file, built once in every Python worker."""
@@ -153,7 +167,8 @@ def encoder(model: bytes) -> Callable[[Column | str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model)
         for texts in batches:
-            ids = [known.encode(text.as_py() or "") for text in texts]
+            with uncollected():
+                ids = [known.encode(text.as_py() or "") for text in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
