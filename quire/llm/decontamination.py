@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 from quire.llm.shingles import mixed, word_spans
 from quire.sources.parquet import read_table
 
-TABLES = 3
+# Set for a target recall of 0.95 at 15 edits per 100 characters: more tables find more, and more
+# samples spare edit checks but lose edited items.
+TABLES = 4
 STEPS = 64
-SAMPLES = 20
+SAMPLES = 12
 FIRST_SAMPLES = 5
 MAX_DIFFERENCE = 0.2  # edits per character of the item
 ITEM_BYTES = 16 << 20  # of items searched for at once
@@ -92,14 +95,22 @@ class Items:
         edges = np.cumsum([0] + [len(text) + 1 for text in texts])
         starts = word_spans(data[: max(0, edges[-1] - 1)])[0]
         owner = np.searchsorted(edges, starts, side="right") - 1
-        self.tables = []
+        self.tables, walked = [], np.zeros(len(texts), dtype=bool)
         for table in range(TABLES):
             _, keys, first, ends = self.walks.keys(data, starts, table)
             whole = np.flatnonzero(ends < edges[owner + 1])
+            walked[owner[whole]] = True
             order = whole[np.argsort(keys[whole], kind="stable")]
             wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
             wanted[first[whole].astype(np.int64)] = True
             self.tables.append((keys[order], owner[order], (starts - edges[owner])[order], wanted))
+        # Items without a whole walk are looked for as they are, between spaces.
+        self.short = ahocorasick.Automaton()
+        for number in np.flatnonzero(~walked).tolist():
+            if texts[number]:
+                key = f" {texts[number].decode('latin-1')} "
+                self.short.add_word(key, [*self.short.get(key, []), number])
+        self.short.make_automaton()
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, start, distance) of every item found in ``texts``, at its best place."""
@@ -125,6 +136,11 @@ class Items:
             distance = edit_distance(self.texts[item], texts[text][start : 32 * place + 32 + size + most], most)
             if distance <= most and distance < best.get((text, item), (most + 1, 0))[0]:
                 best[text, item] = distance, start
+        if len(self.short):
+            for number, text in enumerate(texts):
+                for end, same in self.short.iter(f" {text.decode('latin-1')} "):
+                    for item in same:
+                        best.setdefault((number, item), (0, end - len(self.texts[item]) - 1))
         for (text, item), (distance, start) in best.items():
             yield text, item, start, distance
 
@@ -135,8 +151,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns doc_id, item_id, start (about where it begins in the plain text),
     distance and similarity (1 less edits per character), one row per document
     and item, with at least 0.8 similarity.  Texts are compared in lower case and
-    with single spaces.  Null and empty texts hold nothing, and items too short
-    for a single walk (some ten words) are not searched for.
+    with single spaces.  Null and empty texts hold nothing.  Items too short for a single
+    walk (some ten words) are found where a document has them unchanged, as whole words.
     """
     items = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
     rounds = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES + 1)

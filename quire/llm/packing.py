@@ -61,8 +61,9 @@ class WordIds(dict):
             # Lower-case Latin letters up to U+023F: nothing to normalize or split.
             ids = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
             found = struct.pack(f"<{len(ids)}I", *ids)
-        elif word[-1:] in (b",", b".") and text[:-1].isalpha():
-            # A final comma or full stop after letters is a token of its own.
+        elif word[-1:] in (b",", b".") and text[:-1].lower().isalpha():
+            # A final comma or full stop after letters is a token of its own.  Lower case may
+            # end in a combining mark, which would join it.
             found = self[word[:-1]] + self[word[-1:]]
         else:
             found = self.encode(text)

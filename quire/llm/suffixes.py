@@ -42,7 +42,7 @@ LAST = (1 << 63) - 1
 # What shards send to buckets, what they hear back, and what they return.
 SENT = {"bucket": pa.int32(), "shard": pa.int32(), "data": pa.binary(), "sizes": pa.binary(), "owners": pa.binary(), "pieces": pa.binary(), "keys": pa.binary()}
 NOTES = {"shard": pa.int32(), "kind": pa.int32(), "doc_id": pa.int64(), "data": pa.binary()}
-KEPT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
+KEPT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary(), "text_sha256": pa.string()}
 SENT_SCHEMA = "bucket int, shard int, data binary, sizes binary, owners binary, pieces binary, keys binary"
 NOTES_SCHEMA = "shard int, kind int, doc_id long, data binary"
 
@@ -247,8 +247,9 @@ def match_keys(sent: pa.Table) -> pa.Table:
 def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut every string of ``MATCH`` bytes that an earlier document has out of all ``docs`` (doc_id, text).
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept (the remaining bytes), one row per row of ``docs``.  Strings are
+    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the
+    remaining bytes) and, for texts that were cut, text_sha256 (of the whole text, which
+    tells rows of equal doc_id apart), one row per row of ``docs``.  Strings are
     judged on the input, in order of doc_id; a row without one counts as the
     last.  A null text counts as empty.  Rows of equal doc_id leave each other
     as they are.
@@ -262,17 +263,20 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
     # Whole copies of an earlier text are known without a search.
     place = F.coalesce("doc_id", F.lit(LAST))
     firsts = digests.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = digests.join(firsts, "digest").where(place > F.col("first")).select("doc_id").distinct()
+    later = digests.join(firsts, "digest").where(place > F.col("first")).select("doc_id", "digest").distinct()
 
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     dealt = rows.withColumn("shard", shard)
-    copies = later.select(shard.alias("shard"), F.lit(0).alias("kind"), F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.lit(None).cast("binary").alias("data"))
+    copies = later.select(shard.alias("shard"), F.lit(0).alias("kind"), place.alias("doc_id"), F.col("digest").cast("binary").alias("data"))
 
     def load(left: pa.Table, right: pa.Table) -> tuple[Shard, list[bytes], list[bytes]]:
         notes = right.to_pylist()
-        gone = {note["doc_id"] for note in notes if note["kind"] == 0}
+        # Ids may repeat, so a copy is known by its id and text.
+        gone = {(note["doc_id"], note["data"]) for note in notes if note["kind"] == 0}
+        copied = {doc_id for doc_id, _ in gone}
         ids = [LAST if i is None else i for i in left["doc_id"].to_pylist()]
-        marked = left.append_column("later", pa.array([i in gone for i in ids], pa.bool_()))
+        later = [i in copied and (i, hashlib.sha256(text.as_py()).hexdigest().encode()) in gone for i, text in zip(ids, left["text"], strict=True)]
+        marked = left.append_column("later", pa.array(later, pa.bool_()))
         return Shard(marked), [n["data"] for n in notes if n["kind"] == 1], [n["data"] for n in notes if n["kind"] == 2]
 
     def send_keys(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -354,7 +358,7 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
             mask = np.full(len(text), len(text) >= MATCH) if later else gone[part]
             spans_here = int(np.count_nonzero(np.diff(mask, prepend=False) & mask))
             rest = text if not spans_here else b"" if later else data[part][~mask].tobytes()
-            kept.append((doc_id, len(text), len(text) - len(rest), spans_here, rest))
+            kept.append((doc_id, len(text), len(text) - len(rest), spans_here, rest, hashlib.sha256(text).hexdigest() if spans_here else None))
         return table(KEPT, kept)
 
 
@@ -366,7 +370,7 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
     pieces = with_notes(notes).applyInArrow(send_pieces, SENT_SCHEMA)
     answers = stored(pieces.groupBy("bucket").applyInArrow(match_pieces, NOTES_SCHEMA), "repeated-windows")
     return with_notes(notes.unionByName(answers)).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_sha256 string"
     )
 
 

@@ -28,12 +28,12 @@ CHAR_BUCKETS = 1 << 12
 STEM_BYTES = 4
 WORD_SHARE = 0.01  # share of the texts a word must occur in to get a vector of its own
 TRAINING_TEXTS = 4_000
-TRAINING_CHARS = 50_000
-WINDOWS_PER_TEXT = 48
-EPOCHS, BATCH, RATE = 6, 256, 0.01
-WINDOWS_PER_CLASS = 20_000
+ROUNDS, STEPS, BATCH, RATE = 10, 120, 256, 0.01
+PATIENCE = 4  # rounds without a better validation loss before training stops
+VALIDATION_SHARE = 0.1
 TOP_WINDOWS = 4
-DECAY = 1e-4
+LEAST_TEXTS = 12  # that a word with a vector of its own must occur in
+DECAY = 3e-3  # holds back vectors of words that say nothing, which a small table would learn by heart
 WORDS_AT_ONCE = 1 << 15
 TOXIC_FROM = 0.7
 UNKNOWN, PADDING = 0, 1
@@ -221,27 +221,31 @@ def char_means(words: Words, table: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: np.ndarray, weights_of_texts: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Train on windows that carry their text's label, then fit scores to the highest windows."""
+    """Train on windows that carry their text's label, then fit scores to the highest windows.
+
+    After each round of ``STEPS`` steps the loss on some texts left out decides which weights are
+    kept, and whether to go on, so a small table gets as many steps as it needs.
+    """
     rng = np.random.default_rng(seed)
     read = [read_words(text) for text in texts]
     known, counts = np.unique(np.concatenate([np.unique(np.append(w.hashes, w.stems)) for w in read] or [np.zeros(0, np.uint64)]), return_counts=True)
-    model = ToxicityModel(known[counts >= max(3, WORD_SHARE * len(texts))], {})
+    model = ToxicityModel(known[counts >= max(LEAST_TEXTS, WORD_SHARE * len(texts))], {})
     weights = model.weights = start_weights(len(model.vocabulary), rng)
     if len(np.unique(labels)) < 2:  # nothing to tell apart
         model.slope, model.shift = 0.0, -4.0
         return model
 
+    # Left-out texts come from both classes alike.
+    shuffled = np.lexsort((rng.random(len(texts)), labels))
+    left_out = np.zeros(len(texts), dtype=bool)
+    left_out[shuffled[:: round(1 / VALIDATION_SHARE)]] = True
+    checked = [text for text, out in zip(texts, left_out, strict=True) if out]
+
     offsets = np.cumsum([0] + [len(w.hashes) for w in read])
     numbers = np.concatenate([word_numbers(w, model.vocabulary) for w in read] + [[PADDING]])
-    places, owner = [], []
-    for i, words in enumerate(read):
-        own = windows_of(len(words.hashes), offsets[i])
-        if len(own) > WINDOWS_PER_TEXT:
-            own = own[rng.choice(len(own), WINDOWS_PER_TEXT, replace=False)]
-        places.append(own)
-        owner += [i] * len(own)
-    places, targets = np.concatenate(places), labels[owner].astype(np.float32)
-    owner = np.array(owner)
+    own = [windows_of(len(words.hashes), offsets[i]) for i, words in enumerate(read) if not left_out[i]]
+    owner = np.repeat(np.flatnonzero(~left_out), [len(places) for places in own])
+    places, targets = np.concatenate(own), labels[owner].astype(np.float32)
     triples = np.concatenate([w.triples for w in read])
     sizes = np.concatenate([w.sizes for w in read])
     starts = np.cumsum(sizes) - sizes
@@ -264,10 +268,10 @@ def train(texts: list[str], labels: np.ndarray, weights_of_texts: np.ndarray, se
         return window_logits({way: inputs @ weights[f"{way}_in"] + weights[f"{way}_bias"] for way in ("right", "left")}, weights)
 
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
-    steps = 0
+    steps, waited, best, best_weights = 0, 0, np.inf, weights
     classes = [np.flatnonzero(targets == label) for label in (0, 1)]
-    for epoch in range(EPOCHS):
-        if epoch:
+    for turn in range(ROUNDS):
+        if turn:
             # A toxic text needs only one toxic window; a clean one must not have any.
             logits = np.concatenate([logits_of(part) for part in np.array_split(np.arange(len(places)), len(places) // 4096 + 1)])
             order = np.lexsort((-logits, owner))
@@ -276,10 +280,8 @@ def train(texts: list[str], labels: np.ndarray, weights_of_texts: np.ndarray, se
             first = order[place_in_text == 0]
             clean = np.flatnonzero(targets == 0)
             classes = [np.concatenate([highest[targets[highest] == 0], rng.permutation(clean)[: len(highest)]]), first[targets[first] == 1]]
-        size = min(max(map(len, classes)), WINDOWS_PER_CLASS)
-        balanced = rng.permutation(np.concatenate([np.resize(rng.permutation(c), size) for c in classes]))
-        for at in range(0, len(balanced), BATCH):
-            chosen = balanced[at : at + BATCH]
+        for _ in range(STEPS):
+            chosen = np.concatenate([rng.choice(c, BATCH // 2) for c in classes])
             inputs, word, bucket, slot, share = inputs_of(chosen)
             found, by_input, _ = gradients(inputs, targets[chosen], weights)
             by_word = by_input[:, :, :WORD_SIZE].reshape(-1, WORD_SIZE)
@@ -291,14 +293,20 @@ def train(texts: list[str], labels: np.ndarray, weights_of_texts: np.ndarray, se
                 mean, square = moments[name]
                 mean += 0.1 * (value - mean)
                 square += 0.001 * (value**2 - square)
-                rate = RATE * (1 - epoch / EPOCHS) * np.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
+                rate = RATE * (1 - turn / ROUNDS) * np.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
                 weights[name] -= (rate * mean / (np.sqrt(square) + 1e-8) + DECAY * weights[name]).astype(np.float32)
+        loss = fit_scores(model, model.highest(checked), labels[left_out], weights_of_texts[left_out])
+        if loss < best:
+            best, waited, best_weights = loss, 0, {name: value.copy() for name, value in weights.items()}
+        elif (waited := waited + 1) == PATIENCE:
+            break
+    model.weights = best_weights
     fit_scores(model, model.highest(texts), labels, weights_of_texts)
     return model
 
 
-def fit_scores(model: ToxicityModel, highest: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> None:
-    """Logistic regression of the labels on the highest logits, by Newton steps."""
+def fit_scores(model: ToxicityModel, highest: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> float:
+    """Logistic regression of the labels on the highest logits, by Newton steps; returns the mean log loss."""
     columns = np.stack([highest, np.ones(len(highest))], axis=1)
     line = np.zeros(2)
     for _ in range(30):
@@ -308,14 +316,14 @@ def fit_scores(model: ToxicityModel, highest: np.ndarray, labels: np.ndarray, im
         step = np.linalg.solve(curve, slope)
         line += step * min(1.0, 2.0 / np.abs(step).max())
     model.slope, model.shift = float(line[0]), float(line[1])
+    chance = sigmoid(columns @ line)
+    return -float(np.average(np.log(np.where(labels > 0, chance, 1 - chance) + 1e-9), weights=importance))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) covers.
 
-    At most about ``max_texts`` texts are used, half of them toxic where there
-    are enough, and the first ``TRAINING_CHARS`` characters of each; scoring
-    always reads whole texts.
+    At most about ``max_texts`` whole texts are used, half of them toxic where there are enough.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.where(~held_out())
@@ -324,7 +332,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_T
     shares = {toxic: min(1.0, max_texts / 2 / n) for toxic, n in counts.items()}
     limit = F.when(F.col("toxic") == 1, shares.get(1, 0) * (1 << 20)).otherwise(shares.get(0, 0) * (1 << 20))
     sample = known.where(spread < limit)  # about max_texts rows, so it may be broadcast
-    texts = docs.where("text is not null").select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text"))
+    texts = docs.where("text is not null").select("doc_id", "text")
     rows = texts.join(F.broadcast(sample), "doc_id").toPandas().sort_values(["doc_id", "text"])
     toxic = rows["toxic"].to_numpy().astype(int)
     return train(rows["text"].tolist(), toxic, np.array([1 / shares[t] for t in toxic]))
