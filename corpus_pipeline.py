@@ -23,19 +23,31 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every near-duplicate group, that with the smallest doc_id.
+
+    Ids may repeat or be null, so rows are told apart by id and text; of rows equal in both, one stays.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("__key"), "component_id")
+    ids = docs.select(key.alias("__key"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key")).alias("row"))
+    members = groups.distinct().join(ids, "__key")
+    first = stored(members.groupBy("component_id").agg(F.min("row").alias("row")), "group-firsts")
+    keyed = docs.withColumn("__key", key)
+    kept = keyed.join(first.select(F.col("row.key").alias("__key")), "__key", "left_semi")
+    repeated = members.groupBy("__key").count().where("count > 1").select("__key")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "__key", "left_anti").unionByName(kept.join(repeated, "__key", "left_semi").dropDuplicates(["__key"]))
+    return kept.select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings that an earlier document has; documents with nothing left go."""
-    kept = suffixes.without_repeats(docs).where("n_removed > 0 and doc_id is not null")
+    kept = suffixes.without_repeats(docs).where("n_removed > 0")
     # A cut may split a character; its stray bytes are dropped.
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    changed = kept.select("doc_id", text.alias("__kept")).dropDuplicates(["doc_id"])
-    joined = docs.join(changed, "doc_id", "left").withColumn("text", F.coalesce("__kept", "text"))
+    changed = kept.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"), text.alias("__kept")).dropDuplicates(["__id", "__digest"])
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.sha2("text", 256) == F.col("__digest"))
+    joined = docs.join(changed, same, "left").withColumn("text", F.coalesce("__kept", "text"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return joined.where("text is null or trim(text) != ''").select(docs.columns)
