@@ -2,10 +2,13 @@
 
 All words form one trie, kept as a distributed table with a row per branching
 node: its edges, each with the characters up to the next branching node.  Every word
-starts at the root; level by level, a join moves its states (what is left of the word,
+starts on its own path; level by level, a join moves its states (what is left of the word,
 node, edits) one edge down.  A slip is only tried where a word leaves its own
-path, so each pair of words is found once.  Words that reach an end
-after one edit are neighbours.
+path.  Words that reach an end after one edit are neighbours.
+
+Near the root every letter follows every other, and a slip there would lead almost anywhere.
+So the trie of all words only finds slips in the second half of a word, and a trie of all
+words read backwards finds the others.
 
 Nodes are 64-bit hashes of their prefixes.  Two that clash only add candidates,
 and the words of every pair are compared in the end, so results are exact.
@@ -13,6 +16,8 @@ and the words of every pair are compared in the end, so results are exact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +63,12 @@ def join_by_node(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.where(is_hot).join(F.broadcast(nodes.where(is_hot)), "node").unionByName(rows.where(~is_hot).join(nodes.where(~is_hot), "node"))
 
 
-def trie(words: DataFrame) -> DataFrame:
-    """``node, edges`` of every branching node of the trie over ``id, ended``.
+def trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trie over ``id, ended``: ``node, edges`` of every branching node, and ``id, ended, path`` of every word.
 
     An edge has its characters (``label``), the node or word it leads to (``child``),
-    whether that is a word (``final``), and which characters may follow (``mask``).
+    whether that is a word (``final``), and which characters may follow (``mask``).  A path
+    lists the branching nodes that a word passes, each with its place in the word.
     """
     ended, at = F.col("ended"), F.col("at")
     places = F.sequence(F.lit(0), F.length("ended") - 1)
@@ -86,6 +92,7 @@ def trie(words: DataFrame) -> DataFrame:
     branching = stored(branching.where((F.col("low") < F.col("high")) | (F.col("node") == root())).select("node", "mask"), "trie-nodes")
     stops = join_by_node(steps.select("id", "at", "node"), branching)
     paths = stops.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("at", "node", "mask"))).alias("path")).join(words, "id")
+    paths = stored(paths, "trie-paths")
     hops = paths.select("id", "ended", F.posexplode("path").alias("place", "stop"), F.col("path")).select(
         "id", "ended", "stop.at", "stop.node", F.get("path", F.col("place") + 1).alias("to")
     )
@@ -98,7 +105,7 @@ def trie(words: DataFrame) -> DataFrame:
     )
     # At most one edge for every character that can follow.
     edges = inner.unionByName(last).groupBy("node").agg(F.collect_list(F.struct("child", "label", "mask", "final")).alias("edges"))
-    return stored(edges, "trie-edges")
+    return stored(edges, "trie-edges"), paths
 
 
 def root() -> Column:
@@ -106,16 +113,16 @@ def root() -> Column:
 
 
 def moved(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states after one more edge: ``id, rest, node, edits, final``.
+    """The states after one more edge: ``id, rest, node, edits, open, final``.
 
-    Without an edit so far, a word also tries to replace its next character by a greater
+    Without an edit so far, and with at most ``open`` characters left, a word also tries to replace its next character by a greater
     one and to leave it out; the opposite slips are found from the other word.
     """
     rest, label, edits = F.col("rest"), F.col("label"), F.col("edits")
     size = F.length("label")
     after = rest.substr(F.lit(2), F.length("rest"))
     first, other = rest.substr(1, 1), label.substr(1, 1)
-    may_edit = (edits == 0) & (first != END) & (other != first)
+    may_edit = (edits == 0) & (F.length("rest") <= F.col("open")) & (first != END) & (other != first)
 
     def left(skipped: Column, n: Column) -> Column:
         return F.struct(rest.substr(skipped + 1, F.length("rest")).alias("rest"), n.cast("int").alias("edits"))
@@ -127,12 +134,26 @@ def moved(states: DataFrame, edges: DataFrame) -> DataFrame:
             F.when(may_edit & after.startswith(label), left(size + 1, F.lit(1))),
         )
     )
-    tried = join_by_node(states, edges).select("id", "rest", "edits", F.inline("edges"))
-    went = tried.select("id", F.col("child").alias("node"), "mask", "final", F.inline(outcomes))
+    tried = join_by_node(states, edges).select("id", "rest", "edits", "open", F.inline("edges"))
+    went = tried.select("id", "open", F.col("child").alias("node"), "mask", "final", F.inline(outcomes))
     alive = F.when(F.col("final"), (F.col("edits") == 1) & (F.col("rest") == "")).otherwise(
         F.col("mask").bitwiseAND(lookahead(F.col("rest"), 1)) != 0
     )
-    return went.where(alive).select("id", "rest", "node", "edits", "final")
+    return went.where(alive).select("id", "rest", "node", "edits", "open", "final")
+
+
+def found_neighbours(ended: DataFrame, kept: Column) -> list[DataFrame]:
+    """``id, other_id`` of words one edit apart, where the edit comes after the first ``kept`` characters of the word."""
+    edges, paths = trie(ended)
+    start = F.element_at(F.filter("path", lambda stop: stop["at"] <= kept), -1)
+    states = paths.select("id", "ended", start.alias("start"), (F.length("ended") - kept).alias("open"))
+    states = states.select("id", F.col("ended").substr(F.col("start.at") + 1, F.length("ended")).alias("rest"), "start.node", F.lit(0).alias("edits"), "open")
+    found = []
+    while not states.isEmpty():
+        level = stored(moved(states, edges), "trie-level")
+        states = level.where(~F.col("final")).drop("final")
+        found.append(level.where("final").select("id", F.col("node").alias("other_id")))
+    return found
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -142,20 +163,15 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     words = words.select("word").where("word is not null").distinct()
     words = stored(words.select(F.xxhash64("word").alias("id"), "word"), "words")
-    ended = words.select("id", F.concat("word", F.lit(END)).alias("ended"))
-    edges = trie(ended)
-    states = ended.select("id", F.col("ended").alias("rest"), root().alias("node"), F.lit(0).alias("edits"))
-    found = None
-    while not states.isEmpty():
-        level = stored(moved(states, edges), "trie-level")
-        states = level.where(~F.col("final")).drop("final")
-        ends = level.where("final").select("id", F.col("node").alias("other_id"))
-        found = ends if found is None else found.unionByName(ends)
-    if found is None:
+    half = F.floor((F.length("ended") - 1) / 2).cast("int")
+    forwards = words.select("id", F.concat("word", F.lit(END)).alias("ended"))
+    backwards = words.select("id", F.concat(F.reverse("word"), F.lit(END)).alias("ended"))
+    found = [*found_neighbours(forwards, half), *found_neighbours(backwards, F.length("ended") - 1 - half)]
+    if not found:
         return words.select("word", F.col("word").alias("other")).limit(0)
     others = words.select(F.col("id").alias("other_id"), F.col("word").alias("other"))
-    pairs = found.join(words, "id").join(others, "other_id").where(F.levenshtein("word", "other", 1) == 1)
-    pairs = stored(pairs.select("word", "other").distinct(), "near-words")
+    pairs = reduce(DataFrame.unionByName, found).join(words, "id").join(others, "other_id").where(F.levenshtein("word", "other", 1) == 1)
+    pairs = stored(pairs.select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")).distinct(), "near-words")
     return pairs.unionByName(pairs.select(F.col("other").alias("word"), F.col("word").alias("other")))
 
 
