@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.validity import VALID_RATING_SQL
+from quire.operators import fairness
 from quire.operators import ratings as R
 from quire.operators import similarity as S
 from quire.operators.catalogue import rows_per_value
@@ -380,3 +381,8 @@ WHERE s.n * 5 >= (x.n + y.n - s.n) * 4
 def film_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of films that many users like together, for bundles and themed lists."""
     return S.liked_sets(_ratings(spark, data_dir))
+
+
+def fair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films judged apart from the generosity of their raters, and raters apart from their films."""
+    return fairness.fair_ratings(_ratings(spark, data_dir))
