@@ -1,8 +1,8 @@
 """Keep ratings that were sent again out of the ratings table, as they stream in.
 
 The table of kept rows is its own memory.  Each batch is compared with the rows kept
-in the seven days before it; since the table is partitioned by day of arrival, older days
-are never read and so forgotten.
+in the seven days before it; since the table is partitioned by month of arrival, older
+months are never read and so forgotten.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from quire.streaming.sinks import committed_rows, new_attempt, record_commit
 
 EVENT = ["user_id", "movie_id", "rating", "ts"]
 MEMORY_DAYS = 7
-KEPT_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, latest timestamp, day date"
+KEPT_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, latest timestamp, month date"
 
 
 def same_event(left: DataFrame, right: DataFrame):
@@ -47,7 +47,8 @@ def write_first_sent(rows: DataFrame, kept: DataFrame, target: str, days: int =
     while True:
         firsts = open_rows.groupBy(*EVENT).agg(F.min("received_at").alias("received_at"), F.max("received_at").alias("latest"))
         path = f"{target}/turn={turn}"
-        firsts.withColumn("day", F.to_date("received_at")).write.partitionBy("day").parquet(path)
+        # A backlog of years gives one file a month, and a busy month several.
+        firsts.withColumn("month", F.trunc("received_at", "month")).hint("rebalance", "month").write.partitionBy("month").parquet(path)
         written = spark.read.schema(KEPT_SCHEMA).parquet(path)
         again = written.where(F.col("latest") > F.col("received_at") + F.make_dt_interval(F.lit(days)))
         if again.isEmpty():
@@ -82,7 +83,7 @@ def start_distinct(
                 return
             before = committed_rows(session, store, KEPT_SCHEMA, before=batch_id)
             edge = F.lit(since) - F.make_dt_interval(F.lit(days))
-            recent = before.where((F.col("day") >= F.to_date(edge)) & (F.col("received_at") >= edge))
+            recent = before.where((F.col("month") >= F.trunc(edge, "month")) & (F.col("received_at") >= edge))
             kept = recent.groupBy(*EVENT).agg(F.max("received_at").alias("received_at"))
             attempt = new_attempt(store, batch_id)
             write_first_sent(batch, kept, attempt, days)
