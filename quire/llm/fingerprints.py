@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,17 @@ from quire.sources.parquet import read_table
 BINS = 256
 BIN_BITS = 8
 STORED_BITS = 8
+ATTEMPTS = 256  # of an empty bin, tried together
 DOCUMENTS_PER_RANGE = 5_000
 MAX_RANGES = 100_000
 BEFORE_ALL = -(1 << 63)
 
 
-def donors(attempt: int) -> np.ndarray:
-    """The bin that each empty bin looks at in its n-th attempt."""
-    return (mixed(np.arange(BINS, dtype=np.uint64) + np.uint64(BINS * attempt + 1)) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+@cache
+def donors(block: int) -> np.ndarray:
+    """The bins that each empty bin (column) looks at in the attempts (rows) of one block, in order."""
+    numbers = np.arange(BINS * ATTEMPTS, dtype=np.uint64) + np.uint64(BINS * ATTEMPTS * block + 1)
+    return (mixed(numbers) >> np.uint64(64 - BIN_BITS)).astype(np.uint8).reshape(ATTEMPTS, BINS)
 
 
 def fingerprint(text: bytes) -> np.ndarray:
@@ -41,12 +45,13 @@ def fingerprint(text: bytes) -> np.ndarray:
     filled = np.diff(edges, append=len(hashes)) > 0
     low = np.zeros(BINS, dtype=np.uint8)
     low[filled] = (hashes[edges[filled]] & np.uint64((1 << STORED_BITS) - 1)).astype(np.uint8)
-    empty, attempt = np.flatnonzero(~filled), 0
+    empty, block = np.flatnonzero(~filled), 0
     while len(empty):
-        source = donors(attempt)[empty]
-        found = filled[source]
-        low[empty[found]] = low[source[found]]
-        empty, attempt = empty[~found], attempt + 1
+        sources = donors(block)[:, empty]
+        full = filled[sources]
+        found = full.any(axis=0)
+        low[empty[found]] = low[sources[full.argmax(axis=0), np.arange(len(empty))][found]]
+        empty, block = empty[~found], block + 1
     return low
 
 
