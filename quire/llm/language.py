@@ -67,8 +67,9 @@ def fit_languages(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> Langu
     used, chosen by a hash of the text.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, max_texts / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    n = rows.count()
+    if n > max_texts:
+        rows = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 1) < (max_texts << 63) // n)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
