@@ -2,11 +2,12 @@
 
 Repeated text often sits in the middle of another paragraph, so long paragraphs
 are cut where their own words say so: before the pair of words whose hash is the
-smallest around.  A passage is then cut alike wherever it stands.  Each piece gets a
+smallest around.  A passage is then cut alike wherever it stands.  Since one changed word
+is much of a short piece, whole paragraphs are compared, too.  Each piece gets a
 MinHash of its five-word shingles; ``BANDS`` bands of ``ROWS`` hashes find 98 %
 of the pairs at 0.8 Jaccard similarity and all equal ones.  Pieces that share a
 band are compared by exact Jaccard similarity, similar ones form components, and
-all but a component's first document lose them.
+all but a component's first document lose them.  A band's n texts give fewer than n links.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ PIECES = {"text": pa.int64(), "band": pa.int64(), "doc_id": pa.int64(), "first_w
 PIECES_SCHEMA = "text long, band long, doc_id long, first_word long, words long, shingles binary"
 
 
-def piece_starts(text: bytes, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """First word of every piece of a text: after line breaks, and at local minima of the word hashes."""
+def piece_starts(text: bytes, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word of every piece of a text (after line breaks, and at local minima of the word hashes), and of every line."""
     n = len(words)
     # Pairs of words repeat less within a few words than single ones, so there are few ties.
     pairs = mixed(words + np.append(words[1:], words[:1]) * np.uint64(31)) >> np.uint64(1)
@@ -45,9 +46,9 @@ def piece_starts(text: bytes, starts: np.ndarray, words: np.ndarray) -> np.ndarr
     low = (low | np.append(again[1:], False) | np.append(False, again[:-1])) & ~again
     data = np.frombuffer(text, dtype=np.uint8)
     lines = np.searchsorted(starts, np.flatnonzero(data == 10))
-    low[lines[lines < n]] = True
-    low[0] = True
-    return np.flatnonzero(low)
+    lines = np.unique(np.append(lines[lines < n], 0))
+    low[lines] = True
+    return np.flatnonzero(low), lines
 
 
 class Pieces:
@@ -61,18 +62,24 @@ class Pieces:
             starts, _, words = word_hashes(text.lower())
             if len(words) < REACH:
                 continue
-            cuts = piece_starts(text, starts, words)
-            sizes = np.diff(cuts, append=len(words))
+            cuts, lines = piece_starts(text, starts, words)
+            sizes, line_sizes = np.diff(cuts, append=len(words)), np.diff(lines, append=len(words))
             hashes = shingle_hashes(words)
+            # Whole lines join the pieces they were cut into.
+            whole = line_sizes > sizes[np.searchsorted(cuts, lines)]
+            cuts, sizes = np.append(cuts, lines[whole]), np.append(sizes, line_sizes[whole])
             # A piece's shingles lie whole inside it; shorter pieces say too little to be compared.
             kept = sizes >= REACH
             cuts, sizes = cuts[kept], sizes[kept]
             if not len(cuts):
                 continue
-            inside = np.repeat(cuts - np.cumsum(sizes - REACH + 1) + sizes - REACH + 1, sizes - REACH + 1) + np.arange(int((sizes - REACH + 1).sum()))
-            edges = np.cumsum(sizes - REACH + 1) - (sizes - REACH + 1)
-            own = hashes[inside]
-            least = np.stack([np.minimum.reduceat(mixed(own ^ salt), edges) for salt in salts], axis=1)
+            counts = sizes - REACH + 1
+            edges = np.cumsum(counts) - counts
+            own = hashes[np.repeat(cuts - edges, counts) + np.arange(int(counts.sum()))]
+            # Each text's hashes are mixed once; between a piece's first and last shingle lies its minimum.
+            bounds = np.column_stack([cuts, cuts + counts]).ravel()
+            ended = np.append(hashes, np.uint64(0))
+            least = np.stack([np.minimum.reduceat(mixed(ended ^ salt), bounds)[::2] for salt in salts], axis=1)
             number = np.arange(1, BANDS + 1, dtype=np.uint64)
             bands.append(mixed(least[:, ::ROWS] * np.uint64(31) + least[:, 1::ROWS] + number))
             self.doc += [i] * len(cuts)
@@ -87,29 +94,36 @@ class Pieces:
 
 
 def similar_texts(found: pa.Table) -> pa.Table:
-    """Pairs of different pieces under one band key whose shingle sets are similar enough."""
+    """Links between different pieces under one band key whose shingle sets are similar enough.
+
+    All pairs that share a shingle are compared, but a piece is linked only once with each group of
+    pieces that are linked already: n pieces give fewer than n links and the same components.
+    """
     sets = {text: np.unique(np.frombuffer(shingles, dtype=np.uint64)) for text, shingles in zip(found["text"].to_pylist(), found["shingles"].to_pylist(), strict=True)}
-    texts = list(sets)
-    if len(texts) < 2:
-        return pa.table({"one": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-    # Only pairs that share a shingle are met, through the sorted list of all shingles.
-    sizes = np.array([len(s) for s in sets.values()])
-    order = np.argsort(np.concatenate(list(sets.values())), kind="stable")
-    values, owner = np.concatenate(list(sets.values()))[order], np.repeat(np.arange(len(texts)), sizes)[order]
-    common = np.zeros(len(texts), dtype=np.int64)
-    edges = np.flatnonzero(np.diff(values, prepend=values[0] ^ np.uint64(1)))
-    ends = np.append(edges[1:], len(values))
-    group = np.zeros(len(values), dtype=np.int64)
-    group[order] = np.repeat(np.arange(len(edges)), ends - edges)
-    one, other = [], []
-    at = np.cumsum(sizes) - sizes
-    for i in range(len(texts)):
-        common[:] = 0
-        for g in group[at[i] : at[i] + sizes[i]]:
-            common[owner[edges[g] : ends[g]]] += 1
-        near = np.flatnonzero(common[:i] >= SIMILARITY * (sizes[:i] + sizes[i] - common[:i]))
-        one += [texts[i]] * len(near)
-        other += [texts[j] for j in near]
+    texts, one, other = list(sets), [], []
+    if len(texts) > 1:
+        sizes = np.array([len(s) for s in sets.values()])
+        shingles = np.concatenate(list(sets.values()))
+        # The pieces that hold each shingle, one after another and in order.
+        order = np.argsort(shingles, kind="stable")
+        holder = np.repeat(np.arange(len(texts)), sizes)[order]
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        first = np.searchsorted(shingles[order], shingles)
+        ends = np.cumsum(sizes)
+        group = np.arange(len(texts))
+        for i in range(1, len(texts)):
+            own = slice(ends[i] - sizes[i], ends[i])
+            before = np.concatenate([holder[start:stop] for start, stop in zip(first[own].tolist(), place[own].tolist(), strict=True)])
+            common = np.bincount(before, minlength=i)
+            near = np.flatnonzero(common >= SIMILARITY * (sizes[:i] + sizes[i] - common))
+            groups, members = np.unique(group[near], return_index=True)
+            one += [texts[i]] * len(groups)
+            other += [texts[j] for j in near[members]]
+            if len(groups):
+                group[i] = groups[0]
+            if len(groups) > 1:
+                group[: i + 1][np.isin(group[: i + 1], groups)] = groups[0]
     return pa.table({"one": pa.array(one, pa.int64()), "other": pa.array(other, pa.int64())})
 
 
@@ -171,7 +185,8 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES, min_words
     # Neighbouring pieces become one passage, with pieces too short to compare between them.
     by_place = Window.partitionBy("doc_id").orderBy("first_word")
     end = F.col("first_word") + F.col("words")
-    new = F.coalesce((F.col("first_word") - F.lag(end).over(by_place) >= REACH).cast("int"), F.lit(1))
+    reached = F.max(end).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce((F.col("first_word") - reached >= REACH).cast("int"), F.lit(1))
     runs = repeats.withColumn("new", new).withColumn("run", F.sum("new").over(by_place))
     merged = runs.groupBy("doc_id", "run").agg(
         F.min("first_word").alias("first_word"), (F.max(end) - F.min("first_word")).alias("words"), F.min("kept_doc_id").alias("kept_doc_id")
