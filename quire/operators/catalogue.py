@@ -77,3 +77,19 @@ def number_status(works: DataFrame, number: str = "k") -> DataFrame:
     status = F.when(F.col(number).isNull(), "no_number").when(F.col("_reused"), "number_reused").otherwise("clean")
     joined = distinct.join(reused, F.col(number) == F.col("_number"), "left")
     return joined.select(*works.columns, "n_copies", status.alias("status"))
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key`` in either table: ``n_old`` and ``n_new`` distinct rows, and ``status``.
+
+    The status is ``added``, ``removed``, ``same`` (both tables hold the same distinct rows) or
+    ``changed``.  Null equals null; repeated rows count once.  Both aggregates combine before the shuffle,
+    so a key of many rows is no burden.
+    """
+    sides = old.withColumn("__new", F.lit(False)).unionByName(new.withColumn("__new", F.lit(True)))
+    rows = sides.groupBy(*old.columns).agg(F.bool_or(~F.col("__new")).alias("in_old"), F.bool_or("__new").alias("in_new"))
+    counts = rows.groupBy(key).agg(
+        F.count_if("in_old").alias("n_old"), F.count_if("in_new").alias("n_new"), F.bool_and(F.col("in_old") & F.col("in_new")).alias("same")
+    )
+    status = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").when(F.col("same"), "same").otherwise("changed")
+    return counts.select(key, "n_old", "n_new", status.alias("status"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import words as W
+from quire.operators.indexing import save_index, word_index
+from quire.session import fresh_database
 from quire.sources.parquet import read_table
 
 
@@ -69,6 +71,14 @@ def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.file_line_stats(corpus_lines(spark, data_dir))
 
 
+def corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each word stands in each file, saved as a table that finds words and phrases without the texts."""
+    records = read_table(spark, data_dir, "corpus_lines").select("line_id", "path", "line_no", "value")
+    name = f"{fresh_database(spark, 'index')}.word_places"
+    save_index(word_index(W.record_lines(records, keep=("line_id", "path", "line_no"))), name)
+    return spark.table(name)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact token total and a sketch estimate of the vocabulary size."""
     return W.approx_distinct_words(corpus_lines(spark, data_dir))
