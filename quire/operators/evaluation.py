@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.joins import checked_size
+from quire.operators.joins import measured
 
 SEED = 1222121193
 SPLIT_NAMES = ("train", "validation", "test")
@@ -153,19 +153,17 @@ def seen_flags(labelled: DataFrame) -> DataFrame:
     """Held-out rows with ``user_seen`` and ``movie_seen``: does each id occur in train?
 
     The rows are joined with the small sets of unseen ids, not with every
-    training id.  Both sets are materialized once and broadcast only after
-    their size is checked; otherwise the joins shuffle.
+    training id.  Both sets are written once, so Spark broadcasts
+    them if their size in bytes allows; otherwise the joins shuffle.
     """
     held = labelled.where(F.col("split") != "train")
-    checked, small = checked_size(unseen_ids(labelled))
-    cold_users = checked.where(F.col("user_id").isNotNull()).select(
+    unseen = measured(unseen_ids(labelled))
+    cold_users = unseen.where(F.col("user_id").isNotNull()).select(
         "user_id", F.lit(True).alias("_cold_user")
     )
-    cold_movies = checked.where(F.col("movie_id").isNotNull()).select(
+    cold_movies = unseen.where(F.col("movie_id").isNotNull()).select(
         "movie_id", F.lit(True).alias("_cold_movie")
     )
-    if small:
-        cold_users, cold_movies = F.broadcast(cold_users), F.broadcast(cold_movies)
     out = held.join(cold_users, "user_id", "left").join(cold_movies, "movie_id", "left")
     return (
         out.withColumn("user_seen", F.col("_cold_user").isNull())

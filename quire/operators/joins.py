@@ -1,33 +1,18 @@
-"""Join helpers that broadcast only what has a checked size."""
+"""Join helper that lets Spark know the size of a computed side before it plans the join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quire.session import checkpoint_root
+from quire.session import scratch_path
 
-# Rows a key set may have and still be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def measured(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it back.
 
-def checked_size(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialize ``df`` and tell whether it has at most ``max_rows`` rows.
-
-    The rows are checkpointed once to the session's shared checkpoint folder
-    (which also cuts their lineage) and counted there; whatever joins them
-    next reads the same rows instead of computing them again.
-    """
-    checkpoint_root(df.sparkSession)
-    checked = df.checkpoint(eager=True)
-    return checked, checked.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` materialized.
-
-    Above the limit the join stays a shuffle join, where adaptive execution
-    may still split skewed partitions.
+    Spark knows the size of files in bytes when it plans, so a join broadcasts the rows if they are below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise, without a hint.
     """
-    checked, small = checked_size(df, max_rows)
-    return F.broadcast(checked) if small else checked
+    path = scratch_path(df.sparkSession, "measured")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

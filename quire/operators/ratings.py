@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.validity import is_valid, passes_checks, reject_reason
-from quire.operators.joins import broadcast_if_small
+from quire.operators.joins import measured
 from quire.session import checkpoint_root
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts", "received_at")
@@ -266,7 +266,7 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     named = ratings.where(F.col("movie_id").isNotNull())
     ids = named.select("movie_id").distinct()
     orphan_ids = ids.join(movies.select("movie_id"), "movie_id", "left_anti")
-    return named.join(broadcast_if_small(orphan_ids), "movie_id", "left_semi").select(
+    return named.join(measured(orphan_ids), "movie_id", "left_semi").select(
         *RATING_COLUMNS
     )
 

@@ -1,22 +1,23 @@
-"""Size-checked broadcasts: both sides of the limit keep every row."""
+"""Joins with a measured side are broadcast by its size in bytes, and keep the same rows either way."""
 
 from __future__ import annotations
 
-from quire.operators.joins import broadcast_if_small, checked_size
+import pytest
 
+from quire.operators.joins import measured
 
-def test_checked_size_on_both_sides_of_the_limit(spark):
-    ids = spark.range(10).withColumnRenamed("id", "k")
-    small, is_small = checked_size(ids, max_rows=10)
-    large, is_large = checked_size(ids, max_rows=9)
-    assert is_small and not is_large
-    assert sorted(r.k for r in small.collect()) == list(range(10))
-    assert sorted(r.k for r in large.collect()) == list(range(10))
+LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
-def test_broadcast_if_small_joins_the_same_either_way(spark):
-    facts = spark.range(1000).selectExpr("id % 10 AS k", "id")
-    keys = spark.range(5).withColumnRenamed("id", "k")
-    a = facts.join(broadcast_if_small(keys, max_rows=100), "k", "left_semi").count()
-    b = facts.join(broadcast_if_small(keys, max_rows=1), "k", "left_semi").count()
-    assert a == b == 500
+@pytest.mark.parametrize("limit,broadcast", [("10MB", True), ("10B", False)])
+def test_size_decides_the_join(spark, limit, broadcast):
+    before = spark.conf.get(LIMIT)
+    spark.conf.set(LIMIT, limit)
+    try:
+        facts = spark.range(1000).selectExpr("id % 10 AS k", "id")
+        joined = facts.join(measured(spark.range(5).withColumnRenamed("id", "k")), "k", "left_semi")
+        plan = joined._jdf.queryExecution().sparkPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == broadcast
+        assert joined.count() == 500
+    finally:
+        spark.conf.set(LIMIT, before)
