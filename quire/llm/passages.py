@@ -117,11 +117,12 @@ def similar_texts(found: pa.Table) -> pa.Table:
             before = np.concatenate([holder[start:stop] for start, stop in zip(first[own].tolist(), place[own].tolist(), strict=True)])
             common = np.bincount(before, minlength=i)
             near = np.flatnonzero(common >= SIMILARITY * (sizes[:i] + sizes[i] - common))
+            if not len(near):
+                continue
             groups, members = np.unique(group[near], return_index=True)
             one += [texts[i]] * len(groups)
             other += [texts[j] for j in near[members]]
-            if len(groups):
-                group[i] = groups[0]
+            group[i] = groups[0]
             if len(groups) > 1:
                 group[: i + 1][np.isin(group[: i + 1], groups)] = groups[0]
     return pa.table({"one": pa.array(one, pa.int64()), "other": pa.array(other, pa.int64())})
