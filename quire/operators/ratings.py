@@ -33,6 +33,7 @@ LATENESS_BUCKETS = (
 )
 LATEST_BUCKET = "over_30d"
 DAY_SECONDS = 86_400
+ROWS_PER_TASK = 500_000
 MAX_EXACT_SECONDS = 9 * 10**12
 
 HALF_STARS = tuple(n / 2 for n in range(1, 11))
@@ -84,19 +85,25 @@ def preview(df: DataFrame, n: int, order_by: str) -> DataFrame:
 
 
 def summary(ratings: DataFrame) -> DataFrame:
-    """One row: volume, validity, distinct rows, distinct users and films, span, late rows."""
+    """One row: volume, validity, distinct rows, distinct users and films, span, late rows.
+
+    Rows are dealt over tasks before copies are looked for, so a task holds about ``ROWS_PER_TASK``
+    distinct rows, however many the feed has.
+    """
     ok = is_valid()
     late = F.col("ts").isNotNull() & (lateness_seconds() > 3600)
-    return ratings.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(ok).alias("n_valid"),
-        F.count_distinct(F.struct(*RATING_COLUMNS)).alias("n_distinct_rows"),
-        F.count_distinct(F.when(ok, F.col("user_id"))).alias("n_users"),
-        F.count_distinct(F.when(ok, F.col("movie_id"))).alias("n_movies"),
+    spread = ratings.select(*RATING_COLUMNS).repartition(ratings.count() // ROWS_PER_TASK + 1, "user_id", "movie_id", "ts", "received_at")
+    distinct = spread.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    totals = distinct.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(ok, F.col("n"))), F.lit(0)).alias("n_valid"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
         F.min(F.when(ok, F.col("ts"))).alias("min_ts"),
         F.max(F.when(ok, F.col("ts"))).alias("max_ts"),
-        F.count_if(late).alias("n_late"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("n_late"),
     )
+    users, films = (valid(ratings).select(key).distinct().agg(F.count(F.lit(1)).alias(name)) for key, name in (("user_id", "n_users"), ("movie_id", "n_movies")))
+    return totals.crossJoin(users).crossJoin(films).select("n_rows", "n_valid", "n_distinct_rows", "n_users", "n_movies", "min_ts", "max_ts", "n_late")
 
 
 def per_movie(ratings: DataFrame) -> DataFrame:

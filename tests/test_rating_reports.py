@@ -68,3 +68,13 @@ def test_histogram_shares(spark):
     rows = spark.createDataFrame([(1, 1, 4.0, 0, None), (2, 1, 4.0, 0, None), (3, 1, 2.5, 0, None)], RATINGS)
     assert {(r.rating, r.n, round(r.share, 6)) for r in R.rating_histogram(rows).collect()} == {(4.0, 2, 0.666667), (2.5, 1, 0.333333)}
     assert R.rating_histogram(rows.limit(0)).isEmpty()
+
+
+def test_summary_counts_copies_wherever_they_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 2)
+    rows = [(1, 7, 5.0, 10, at(20))] * 3 + [(1, 8, 5.0, 10, at(9_000))] * 2 + [(2, 7, math.nan, 10, at(20))] * 2
+    rows += [(None, 7, 4.0, None, at(20))] * 2 + [(2**40, 9, 1.0, 5, at(20)), (3, 7, 0.5, None, at(20))]
+    want = {"n_rows": 11, "n_valid": 6, "n_distinct_rows": 6, "n_users": 2, "n_movies": 2, "min_ts": 10, "max_ts": 10, "n_late": 2}
+    assert R.summary(spark.createDataFrame(rows, RATINGS)).first().asDict() == want
+    none = R.summary(spark.createDataFrame([], RATINGS)).first().asDict()
+    assert none == {**dict.fromkeys(want, 0), "min_ts": None, "max_ts": None}
