@@ -44,6 +44,16 @@ def test_unseen_ids_score_nan(spark, parts, model):
     assert all(not math.isnan(r.prediction) for r in seen)
 
 
+def test_rows_of_frequent_ids_score_like_any_other(spark, parts, model, monkeypatch):
+    rows = parts["validation"].select("user_id", "movie_id", "rating").limit(400)
+    pairs = rows.union(rows).union(rows.withColumn("user_id", F.lit(-7).cast("bigint")))
+    want = sorted((r.user_id, r.movie_id, r.rating, str(r.prediction)) for r in M.score(model, pairs).collect())
+    monkeypatch.setattr(M, "ROWS_PER_ID", 30)
+    frequent = M.frequent_ids(pairs)
+    assert frequent["user_id"][-7] == 400 and frequent["movie_id"]
+    assert sorted((r.user_id, r.movie_id, r.rating, str(r.prediction)) for r in M.score(model, pairs).collect()) == want
+
+
 def test_search_beats_training_mean(spark, parts):
     best, results = M.search_rank(parts["train"], parts["validation"])
     assert [c.rank for c in results] == [4, 8, 12]
