@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quire.functions.validity import passes_checks, reject_reason
 from quire.operators import evaluation as E
 from quire.operators import recommender as M
+from quire.operators.joins import measured
 from quire.operators.ratings import preview, row_counts, valid
 from quire.session import scratch_path
 from quire.sources.csv import MOVIES_CSV_SCHEMA, RATINGS_CSV_SCHEMA, read_csv_typed
@@ -192,12 +193,15 @@ def recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The recommender's tables from ``movies.csv``, ``ratings.csv`` and ``myratings.csv`` in ``folder``."""
+    """The recommender's tables from ``movies.csv``, ``ratings.csv`` and ``myratings.csv`` in ``folder``.
+
+    Files are parsed once, into Parquet below the session's checkpoint folder, since every later step reads the tables again.
+    """
     films = read_csv_typed(spark, f"{folder}/movies.csv", MOVIES_CSV_SCHEMA, multi_line=True)
     tables = {"movies": films.toDF("movie_id", "title", "genres")}
     for name, file in (("ratings", "ratings.csv"), ("personal_ratings", "myratings.csv")):
         tables[name] = read_csv_typed(spark, f"{folder}/{file}", RATINGS_CSV_SCHEMA).toDF(*FIT_COLUMNS)
-    return tables
+    return {name: measured(table) for name, table in tables.items()}
 
 
 def recommender_csv_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,17 @@ def test_rows_of_frequent_ids_score_like_any_other(spark, parts, model, monkeypa
     assert sorted((r.user_id, r.movie_id, r.rating, str(r.prediction)) for r in M.score(model, pairs).collect()) == want
 
 
+def test_csv_inputs_are_parsed_once(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text('movieId,title,genres\n1,"A, b",Drama\n')
+    for name in ("ratings.csv", "myratings.csv"):
+        (tmp_path / name).write_text("userId,movieId,rating,timestamp\n5,1,4.0,10\n5,x,4.0,10\n")
+    tables = P.read_csv_inputs(spark, str(tmp_path))
+    assert all(path.endswith(".parquet") for table in tables.values() for path in table.inputFiles())
+    assert {r.dataset: (r.n, r.n_usable) for r in P.recommender_csv_load(spark, str(tmp_path)).collect()} == {
+        "movies": (1, 1), "ratings": (2, 1), "personal_ratings": (2, 1)
+    }
+
+
 def test_search_beats_training_mean(spark, parts):
     best, results = M.search_rank(parts["train"], parts["validation"])
     assert [c.rank for c in results] == [4, 8, 12]
