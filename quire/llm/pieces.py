@@ -31,9 +31,9 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ɏḀ-ỿ"
 CHUNKS = re.compile(rf"\n| *[{LATIN}]+| *[^\n {LATIN}]+| +")
 LATER_WORD = re.compile(r"(?<=\S) ")
 BLOCK_CHARS = 1 << 20
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 300_000
 CACHED_LENGTH = 40
-CACHED_PAIRS = 1 << 20
+CACHED_PAIRS = 1 << 18
 NEVER = -np.inf
 
 
