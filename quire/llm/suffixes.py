@@ -11,9 +11,9 @@ earlier document.  Texts are never compared pair by pair:
 2. Only windows with a key that occurs in several documents go on.  A shard
    sends each different piece of such text once, however many of its documents
    hold it.
-3. Buckets sort the pieces in suffix arrays of bounded size (Larsson and
-   Sadakane's refinement), find common prefixes in text order (Kasai), and
-   merge the arrays by binary search.  They answer with the windows that an
+3. Buckets sort the pieces, key by key, in suffix arrays of bounded size and as
+   deep as a window is long (Larsson and Sadakane's refinement).  Arrays that share
+   a key are merged by binary search.  They answer with the windows that an
    earlier document has.
 4. Shards mark and cut the covered bytes.
 """
@@ -36,7 +36,6 @@ GRAM = 24
 SHARD_BYTES = 8 << 20
 BLOCK = 1 << 18
 ARRAY_BYTES = 2 << 20
-LANES = 1 << 12
 LAST = (1 << 63) - 1
 
 # What shards send to buckets, what they hear back, and what they return.
@@ -47,12 +46,13 @@ SENT_SCHEMA = "bucket int, shard int, data binary, sizes binary, owners binary,
 NOTES_SCHEMA = "shard int, kind int, doc_id long, data binary"
 
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in ascending order.
+def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions of all suffixes in ascending order of their first ``depth`` bytes, and the rank of each start.
 
-    Suffixes are ranked by their first 8 bytes; each round then doubles the
-    length they are ranked by, using the rank of the suffix that begins where
-    the known part ends, and looks only at ranks that several still share.
+    Suffixes are ranked by their first 8 bytes; each round then up to doubles the
+    length they are ranked by, using the rank of the suffix that begins further on,
+    and looks only at ranks that several still share.  Suffixes with the same first
+    ``depth`` bytes keep one rank.
     """
     n = len(data)
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
@@ -63,11 +63,12 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0)) + 1
     open_ = np.flatnonzero(~(starts & np.append(starts[1:], True)))
     known = 8
-    while len(open_):
+    while len(open_) and known < depth:
+        step = min(known, depth - known)
         members = order[open_]
         group = rank[members]
-        ahead = members + known
-        # A suffix that ends within the known part comes before its continuations.
+        ahead = members + step
+        # A suffix that ends before that comes before its continuations.
         beyond = np.where(ahead <= n, rank[np.minimum(ahead, n)] + known, n - members)
         by = np.argsort((group << 32) | beyond)
         members, group, beyond = members[by], group[by], beyond[by]
@@ -75,86 +76,52 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (beyond[1:] != beyond[:-1])])
         rank[members] = np.maximum.accumulate(np.where(new, open_, 0)) + 1
         open_ = open_[~(new & np.append(new[1:], True))]
-        known *= 2
-    return order
+        known += step
+    return order, rank[:n]
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """For each suffix in ``order``, how many bytes (up to ``limit``) it shares with the one before it.
-
-    A suffix shares at most one byte less than the suffix one position to its
-    left did, so the text is read from left to right, in many lanes at once.
-    """
-    n = len(data)
-    before = np.full(n, -1)
-    before[order[1:]] = order[:-1]
-    padded = np.concatenate([data, np.zeros(limit, dtype=np.uint8)])
-    shared = np.zeros(n, dtype=np.int64)
-    lane = -(-n // LANES)
-    at = np.arange(0, n, lane)
-    length = np.zeros(len(at), dtype=np.int64)
-    for step in range(lane):
-        if at[-1] + step >= n:
-            at, length = at[:-1], length[:-1]
-        here = at + step
-        other = before[here]
-        length = np.where(other < 0, 0, np.maximum(length - 1, 0))
-        growing = np.flatnonzero(other >= 0)
-        while len(growing):
-            end, other_end = here[growing] + length[growing], other[growing] + length[growing]
-            same = (length[growing] < limit) & (np.maximum(end, other_end) < n) & (padded[end] == padded[np.minimum(other_end, n)])
-            growing = growing[same]
-            length[growing] += 1
-        shared[here] = length
-    return shared[order]
-
-
-def first_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
+def first_owners(pieces: list[bytes], owners: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
     """For every window of every piece, the smallest owner of an equal window.
 
-    Pieces are sorted in arrays of at most about ``ARRAY_BYTES``; the distinct
-    windows of all arrays are then merged by binary search.
+    Equal windows only stand in pieces of one key.  Pieces are sorted in arrays of at most
+    about ``ARRAY_BYTES``, key by key; where a key's pieces fill several arrays, the
+    distinct windows of these are merged by binary search.
     """
-    sizes = np.array([len(piece) for piece in pieces])
+    by_key = np.argsort(keys, kind="stable")
+    sizes = np.array([len(pieces[i]) for i in by_key])
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // ARRAY_BYTES)) + 1
     arrays = []
-    for group in np.split(np.arange(len(pieces)), cuts):
+    for group, size in zip(np.split(by_key, cuts), np.split(sizes, cuts), strict=True):
         data = np.frombuffer(b"".join(pieces[i] for i in group), dtype=np.uint8)
-        order = suffix_array(data)
-        shared = common_prefixes(data, order, MATCH)
-        ends = np.cumsum(sizes[group])
-        piece_of = np.repeat(np.arange(len(group)), sizes[group])
-        whole = (np.arange(len(data)) + MATCH <= ends[piece_of])[order]  # windows that end in their own piece
-        number = np.cumsum(shared < MATCH)[whole]
-        order = order[whole]
-        distinct = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
-        number = np.repeat(np.arange(len(distinct)), np.diff(np.append(distinct, len(order))))
+        order, rank = suffix_array(data, MATCH)
+        ends = np.cumsum(size)
+        piece_of = np.repeat(np.arange(len(group)), size)
+        order = order[(np.arange(len(data)) + MATCH <= ends[piece_of])[order]]  # windows that end in their own piece
+        ranks = rank[order]
+        distinct = np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]]))
         least = np.minimum.reduceat(owners[group][piece_of[order]], distinct)
-        windows = np.lib.stride_tricks.sliding_window_view(data, MATCH)[order[distinct]]
         numbers = np.zeros(len(data), dtype=np.int64)
-        numbers[order] = number
-        arrays.append([windows, least, numbers, ends])
-    for i, (windows, least, _, _) in enumerate(arrays):
-        keys = np.ascontiguousarray(windows).view(f"S{MATCH}").ravel()
-        for others, other_least, _, _ in arrays[:i]:
-            other_keys = np.ascontiguousarray(others).view(f"S{MATCH}").ravel()
-            place = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
-            same = np.flatnonzero((others[place] == windows).all(axis=1))
-            least[same] = other_least[place[same]] = np.minimum(least[same], other_least[place[same]])
-    # A window of three arrays may have learned of its first owner through the second only.
-    for i in range(len(arrays) - 1, 0, -1):
-        windows, least, _, _ = arrays[i]
-        keys = np.ascontiguousarray(windows).view(f"S{MATCH}").ravel()
-        for others, other_least, _, _ in arrays[:i]:
-            place = np.searchsorted(keys, np.ascontiguousarray(others).view(f"S{MATCH}").ravel())
-            place = np.minimum(place, len(keys) - 1)
-            same = np.flatnonzero((windows[place] == others).all(axis=1))
-            other_least[same] = np.minimum(other_least[same], least[place[same]])
-    found = []
-    for _, least, numbers, ends in arrays:
-        for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
-            found.append(least[numbers[start : end - MATCH + 1]])
-    return found
+        numbers[order] = np.repeat(np.arange(len(distinct)), np.diff(np.append(distinct, len(order))))
+        arrays.append((group, data, order[distinct], least, numbers, ends))
+
+    def windows(i: int) -> tuple[np.ndarray, np.ndarray]:
+        _, data, starts, *_ = arrays[i]
+        found = np.lib.stride_tricks.sliding_window_view(data, MATCH)[starts]
+        return found, np.ascontiguousarray(found).view(f"S{MATCH}").ravel()
+
+    shared = [(i, j) for i in range(len(arrays)) for j in range(i) if keys[arrays[j][0][-1]] == keys[arrays[i][0][0]]]
+    # A window of three arrays may learn of its first owner through the second only, so all pairs meet again in reverse.
+    for i, j in shared + shared[::-1]:
+        (found, texts), (others, other_texts) = windows(i), windows(j)
+        least, other_least = arrays[i][3], arrays[j][3]
+        place = np.minimum(np.searchsorted(other_texts, texts), len(other_texts) - 1)
+        same = np.flatnonzero((others[place] == found).all(axis=1))
+        least[same] = other_least[place[same]] = np.minimum(least[same], other_least[place[same]])
+    answers: list[np.ndarray] = [np.empty(0, dtype=np.int64)] * len(pieces)
+    for group, _, _, least, numbers, ends in arrays:
+        for piece, start, end in zip(group.tolist(), np.append(0, ends[:-1]), ends, strict=True):
+            answers[piece] = least[numbers[start : end - MATCH + 1]]
+    return answers
 
 
 class Shard:
@@ -316,7 +283,7 @@ def without_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
         # Windows are only equal under the same key, so a key's only text needs no search.
         _, key, count = np.unique(keys, return_inverse=True, return_counts=True)
         mixed_keys = np.flatnonzero(count[key] > 1)
-        found = dict(zip(mixed_keys.tolist(), first_owners([texts[i] for i in mixed_keys], least[mixed_keys]), strict=True)) if len(mixed_keys) else {}
+        found = dict(zip(mixed_keys.tolist(), first_owners([texts[i] for i in mixed_keys], least[mixed_keys], keys[mixed_keys]), strict=True)) if len(mixed_keys) else {}
         answers, at = [], 0
         for shard, pieces, sizes in zip(sent["shard"].to_pylist(), sent["pieces"].to_pylist(), sent["sizes"].to_pylist(), strict=True):
             pieces, sizes = np.frombuffer(pieces, dtype=np.int32), np.frombuffer(sizes, dtype=np.int32)

@@ -122,6 +122,22 @@ def test_repeated_strings_equal_brute_force(docs, empty, monkeypatch):
     assert suffixes.without_repeats(empty).count() == 0
 
 
+def test_first_owners_of_windows_under_one_key_and_several(monkeypatch):
+    monkeypatch.setattr(suffixes, "ARRAY_BYTES", 700)
+    chance = np.random.default_rng(1)
+    for n_keys in (1, 2, 40):
+        # Made-up pieces of two letters; pieces of different keys share no window.
+        keys = chance.integers(0, n_keys, 60).astype(np.uint64)
+        pieces = [bytes([65 + int(key)] * 10 + chance.choice([48, 49], chance.integers(1, 4)).tolist()) * 12 for key in keys]
+        owners, first = chance.integers(0, 30, 60), {}
+        windows = [[piece[at : at + suffixes.MATCH] for at in range(len(piece) - suffixes.MATCH + 1)] for piece in pieces]
+        for owner, own in zip(owners.tolist(), windows, strict=True):
+            for window in own:
+                first[window] = min(first.get(window, owner), owner)
+        found = suffixes.first_owners(pieces, owners, keys)
+        assert [part.tolist() for part in found] == [[first[window] for window in own] for own in windows]
+
+
 def test_repeated_passage_inside_other_text_is_found(docs, empty):
     rows = passages.repeated_passages(docs).collect()
     assert {3, 6, 27} <= {r["doc_id"] for r in rows} and not {24, 33, 36} & {r["doc_id"] for r in rows}
