@@ -1,10 +1,10 @@
-"""SentencePiece encoding and decoding with a BPE model, by a table of last pieces.
+"""SentencePiece encoding and decoding with a BPE model, without merging whole words.
 
 Merging pieces has one result for every prefix of a text, so each prefix has one
-last piece.  An automaton finds the pieces that end at each character; the one that
-may follow the last piece of the prefix before it is stored.  Two pieces may stand side
-by side if merging their characters alone gives the two back.  Reading the
-table from the end backwards recovers the ids, in time linear in the text.
+last piece.  Two pieces may stand side by side if merging their characters alone gives
+the two back.  From the start of a text, the longest piece that may follow the one
+before it is taken; where none may, the piece before gives way to a shorter one.  A
+place that was left this way is never tried again, so the time is linear in the text.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import gc
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache, lru_cache
@@ -31,6 +32,7 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ɏḀ-ỿ"
 CHUNKS = re.compile(rf"\n| *[{LATIN}]+| *[^\n {LATIN}]+| +")
 LATER_WORD = re.compile(r"(?<=\S) ")
 BLOCK_CHARS = 1 << 20
+BATCH_ROWS = 1000
 CACHED_CHUNKS = 300_000
 CACHED_LENGTH = 40
 CACHED_PAIRS = 1 << 18
@@ -67,10 +69,22 @@ class Vocabulary(dict):
         self.surfaces[reader.unk_id()] = " ⁇ ".encode()
         letters = set("".join(self.ids))
         self.unknown = re.compile(f"([^{re.escape(''.join(sorted(letters)))}])")
-        self.automaton = ahocorasick.Automaton()
-        for piece in letters.union(self.ids):
-            self.automaton.add_word(piece, (piece, len(piece)))
-        self.automaton.make_automaton()
+        # Pieces that can come out of merging, and all strings that begin one.
+        usable = letters.union(piece for piece in self.ids if self.merged(piece) == [piece])
+        self.starts = ahocorasick.Automaton()
+        for piece in usable:
+            self.starts.add_word(piece, True)
+        self.most = max(map(len, usable))
+        # The longest piece that begins each such string, and the next shorter one of each piece.
+        self.longest: dict[str, str] = {}
+        self.shorter: dict[str, str] = {}
+        for piece in sorted(usable, key=len):
+            for size in range(1, len(piece)):
+                part = piece[:size]
+                if part not in self.longest:
+                    self.longest[part] = self.longest[part[:-1]]
+            self.shorter[piece] = self.longest.get(piece[:-1], "")
+            self.longest[piece] = piece
         self.may_follow = lru_cache(CACHED_PAIRS)(self.may_follow)
 
     def merged(self, text: str) -> list[str]:
@@ -88,27 +102,40 @@ class Vocabulary(dict):
         return parts
 
     def may_follow(self, piece: str, before: str) -> bool:
-        if not before:
-            return self.merged(piece) == [piece]
         return before + piece not in self.scores and self.merged(before + piece) == [before, piece]
 
-    def __missing__(self, chunk: str) -> bytes:
+    def split(self, chunk: str) -> list[str]:
+        """The pieces of a chunk of known letters."""
+        longest, shorter, common, may_follow = self.longest, self.shorter, self.starts.longest_prefix, self.may_follow
+        found, before, at, size, left = [], "", 0, len(chunk), set()
+        piece = longest[chunk[: common(chunk)]]
+        while True:
+            while piece and (at + len(piece) in left or (before and not may_follow(piece, before))):
+                piece = shorter[piece]
+            if piece:
+                found.append(piece)
+                at += len(piece)
+                if at == size:
+                    return found
+                before, rest = piece, chunk[at : at + self.most]
+                piece = longest[rest[: common(rest)]]
+            else:
+                left.add(at)
+                piece = found.pop()
+                at -= len(piece)
+                before = found[-1] if found else ""
+
+    def chunk_ids(self, chunk: str) -> list[int]:
+        """The ids of one of the ``CHUNKS`` of a text."""
         if self.unknown.search(chunk):
             parts = [part for part in self.unknown.split(chunk) if part]
             if len(parts) > 1:
-                return b"".join([self[part] for part in parts])
-            found = [self.bytes[byte] for byte in chunk.encode()]
-        else:
-            last: list[str | None] = ["", *[None] * len(chunk)]
-            for end, (piece, size) in self.automaton.iter(chunk):
-                if last[end + 1] is None and (before := last[end + 1 - size]) is not None and self.may_follow(piece, before):
-                    last[end + 1] = piece
-            found, at = [], len(chunk)
-            while at:
-                found.append(self.ids[last[at]] if last[at] in self.ids else self.bytes[last[at].encode()[0]])
-                at -= len(last[at])
-            found.reverse()
-        ids = np.array(found, dtype=np.int32).tobytes()
+                return [n for part in parts for n in self.chunk_ids(part)]
+            return [self.bytes[byte] for byte in chunk.encode()]
+        return [self.ids[piece] if piece in self.ids else self.bytes[piece.encode()[0]] for piece in self.split(chunk)]
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = array("i", self.chunk_ids(chunk)).tobytes()
         if len(chunk) <= CACHED_LENGTH:
             self[chunk] = ids
         return ids
@@ -133,6 +160,13 @@ class Vocabulary(dict):
         return b"".join(map(self.surfaces.__getitem__, ids.tolist())).removeprefix(b" ").decode(errors="replace")
 
 
+def slices(batches: Iterator[pa.Array], rows: int) -> Iterator[pa.Array]:
+    """The batches in parts of at most ``rows``, so that results of long texts do not pile up in memory."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 @contextmanager
 def uncollected() -> Iterator[None]:
     """Pause Python's search for reference cycles: the caches have none, and scanning them takes a third of the time."""
@@ -166,7 +200,7 @@ def encoder(model: bytes) -> Callable[[Column | str], Column]:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model)
-        for texts in batches:
+        for texts in slices(batches, BATCH_ROWS):
             with uncollected():
                 ids = [known.encode(text.as_py() or "") for text in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -181,7 +215,7 @@ def decoder(model: bytes) -> Callable[[Column | str], Column]:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model)
-        for rows in batches:
+        for rows in slices(batches, BATCH_ROWS):
             yield pa.array([known.decode(row.values.to_numpy()) if row.is_valid else "" for row in rows], pa.string())
 
     return decode

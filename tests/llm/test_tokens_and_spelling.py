@@ -73,6 +73,14 @@ def test_pieces_equal_the_library():
         assert own.decode(ids) == library.decode(ids.tolist()), text
 
 
+@needs_tokenizers
+def test_chunks_are_split_as_merging_would():
+    own, rng = pieces.Vocabulary(pieces.read_model()), random.Random(7)
+    for _ in range(3000):
+        chunk = " " + "".join(rng.choice("aeinorstxé") for _ in range(rng.randint(1, 16)))
+        assert own.split(chunk) == own.merged(chunk)
+
+
 @needs_tokenizers
 def test_long_texts_are_encoded_in_blocks(monkeypatch):
     own, text = pieces.Vocabulary(pieces.read_model()), " ".join(some_texts(200))
