@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -24,15 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.packing import byte_letters
-from quire.llm.pieces import LATIN, blocks, read_model, uncollected, vocabulary
+from quire.llm.pieces import LATIN, blocks, read_model, slices, uncollected, vocabulary
 from quire.llm.tables import stored
 from quire.sources.parquet import read_table
 
 # Letters, or else anything up to a space or line end, with the white space before it.
 WORDS = re.compile(rf"\s*[{LATIN}]+(?=[ \n,.;:!?])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 LETTERS = re.compile(f" ?[{LATIN}]+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 40
+BATCH_ROWS = 500  # aligned texts are several times as large as the texts
 BROADCAST_PAIRS = 1_000_000  # about 40 MB
 ALIGNED = pa.struct(
     [
@@ -85,17 +87,22 @@ class AlignedWords(dict):
         self.letters = {byte: letter for letter, byte in letters.items()}
         self.names = [str(n) for n in range(max(*self.first_bytes, len(self.second.surfaces)) + 1)]
 
-    def first_ids(self, word: str) -> list[int]:
+    def both_ids(self, word: str) -> tuple[list[int], list[int]]:
+        """The ids of a word by either tokenizer."""
         if LETTERS.fullmatch(word):  # not cut any further before merging
-            return [token.id for token in self.first.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
-        return self.first.encode(word, add_special_tokens=False).ids
+            first = self.first.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
+            return [token.id for token in first], self.second.chunk_ids(word)
+        return self.first.encode(word, add_special_tokens=False).ids, np.frombuffer(self.second.part_ids(word), dtype=np.int32).tolist()
 
     def __missing__(self, word: str) -> tuple[str, bytes, int] | None:
-        ids = self.first_ids(word)
-        others = np.frombuffer(self.second.part_ids(word), dtype=np.int32).tolist()
+        ids, others = self.both_ids(word)
         parts, other_parts = [self.first_bytes[n] for n in ids], [self.second.surfaces[n] for n in others]
         found = None
-        if b"".join(parts) == b"".join(other_parts) == word.encode():
+        if parts == other_parts and b"".join(parts) == word.encode():
+            # Both cut the word alike, so every token is a group with its like.
+            names = [f"{one}|{other}" for one, other in zip(ids, others)]
+            found = ";".join(names), array("q", [one << 32 | other for one, other in zip(ids, others)]).tobytes(), len(ids)
+        elif b"".join(parts) == b"".join(other_parts) == word.encode():
             groups, links, name = [], [], self.names.__getitem__
             ends, other_ends = list(accumulate(map(len, parts))), list(accumulate(map(len, other_parts)))
             for low, high, other_low, other_high in shared_groups(ends, other_ends):
@@ -105,7 +112,7 @@ class AlignedWords(dict):
                     # The token that ends first makes room; both do at the end of the group.
                     end, other_end = ends[low], other_ends[other_low]
                     low, other_low = low + (end <= other_end), other_low + (other_end <= end)
-            found = ";".join(groups), np.array(links, dtype=np.int64).tobytes(), len(ids)
+            found = ";".join(groups), array("q", links).tobytes(), len(ids)
         if len(word) <= CACHED_LENGTH:
             self[word] = found
         return found
@@ -147,7 +154,7 @@ def aligner(byte_bpe: str, piece_model: bytes) -> Callable[[Column | str], Colum
     @F.arrow_udf(ALIGNED_DDL)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = aligned_words(byte_bpe, piece_model)
-        for texts in batches:
+        for texts in slices(batches, BATCH_ROWS):
             with uncollected():
                 rows = [known.align(text.as_py() or "") for text in texts]
             links = [np.unique(row["links"], return_counts=True) for row in rows]

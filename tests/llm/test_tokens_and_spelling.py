@@ -9,6 +9,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,15 @@ def test_alignment_equals_brute_force():
     assert aligned.align("a▁b")["n_a"] == aligned.align("")["n_groups"] == 0
 
 
+@needs_tokenizers
+def test_aligned_texts_leave_in_small_batches(spark):
+    align = alignment.aligner(alignment.read_byte_bpe(), pieces.read_model()).func
+    texts = pa.array(["one two", None, "three"] * 700)
+    found = list(align(iter([texts, texts[:0], texts[:1]])))
+    assert max(map(len, found)) <= alignment.BATCH_ROWS and sum(map(len, found)) == len(texts) + 1
+    assert pa.concat_arrays(found).field("n_groups").to_pylist()[1::3] == [0] * 700
+
+
 @needs_tokenizers
 def test_link_counts_over_the_corpus(spark, monkeypatch):
     texts = ["the cat", "the the dog", "a cat", None, "", "a▁b", "the cat"]
