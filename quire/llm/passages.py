@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.components import connected
 from quire.llm.shingles import mixed, shingle_hashes, word_hashes
-from quire.llm.suffixes import LAST, NOTES_SCHEMA, SENT, SENT_SCHEMA, by_bucket, match_keys, table
+from quire.llm.suffixes import LAST, by_bucket, table
 from quire.llm.tables import stored
 from quire.sources.parquet import read_table
 
@@ -28,6 +28,11 @@ BANDS, ROWS = 4, 2
 SIMILARITY = 0.8
 MIN_WORDS = 20  # of neighbouring removed pieces; cuts leave more than that of a passage of 50 words
 SHARD_BYTES = 8 << 20
+# What shards send to buckets and hear back: parts of band keys and texts, and which of them others have.
+KEYS = {"bucket": pa.int32(), "shard": pa.int32(), "keys": pa.binary(), "texts": pa.binary()}
+KEYS_SCHEMA = "bucket int, shard int, keys binary, texts binary"
+HEARD = {"shard": pa.int32(), "bucket": pa.int32(), "places": pa.binary(), "several": pa.binary()}
+HEARD_SCHEMA = "shard int, bucket int, places binary, several binary"
 PIECES = {"text": pa.int64(), "band": pa.int64(), "doc_id": pa.int64(), "first_word": pa.int64(), "words": pa.int64(), "shingles": pa.binary()}
 PIECES_SCHEMA = "text long, band long, doc_id long, first_word long, words long, shingles binary"
 
@@ -92,6 +97,37 @@ class Pieces:
         self.shingles = np.concatenate(shingles)
         self.ends = np.cumsum(np.array(self.size, dtype=np.int64) - REACH + 1)
 
+    def keyed_texts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each different pair of a band key and a text in ascending order, and the pair that every band of every piece has."""
+        keys, texts = self.bands.ravel(), np.repeat(self.texts, BANDS)
+        order = np.lexsort((texts, keys))
+        new = np.append(True, (keys[order[1:]] != keys[order[:-1]]) | (texts[order[1:]] != texts[order[:-1]]))[: len(keys)]
+        pair = np.empty(len(keys), dtype=np.int64)
+        pair[order] = np.cumsum(new) - 1
+        return keys[order[new]], texts[order[new]], pair.reshape(-1, BANDS)
+
+
+def match_texts(sent: pa.Table) -> pa.Table:
+    """Tell every shard which of its keys in a bucket other shards have, too, and which of these stand for several texts.
+
+    Half of each hash is enough: a key taken for another one only has its pieces compared in vain.
+    """
+    keys = [np.frombuffer(part, dtype=np.uint32) for part in sent["keys"].to_pylist()]
+    texts = np.concatenate([np.frombuffer(part, dtype=np.uint32) for part in sent["texts"].to_pylist()])
+    owner, place = np.repeat(np.arange(len(keys)), [len(part) for part in keys]), np.concatenate([np.arange(len(part), dtype=np.int32) for part in keys])
+    keys = np.concatenate(keys)
+    order = np.argsort(keys, kind="stable")  # the owners of a key stay in order
+    starts = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
+    sizes = np.diff(starts, append=len(order))
+    shared = np.repeat(owner[order[starts]] != owner[order[starts + sizes - 1]], sizes)
+    several = np.repeat(np.minimum.reduceat(texts[order], starts) != np.maximum.reduceat(texts[order], starts), sizes)[shared]
+    found = order[shared]
+    by_owner = np.argsort(owner[found], kind="stable")
+    found, several = found[by_owner], several[by_owner]
+    edges = np.searchsorted(owner[found], np.arange(sent.num_rows + 1))
+    shards, buckets = sent["shard"].to_pylist(), sent["bucket"].to_pylist()
+    return table(HEARD, [(shards[i], buckets[i], place[found[a:b]].tobytes(), several[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b])
+
 
 def similar_texts(found: pa.Table) -> pa.Table:
     """Links between different pieces under one band key whose shingle sets are similar enough.
@@ -142,41 +178,47 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES, min_words
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
 
     def send_keys(own: pa.Table) -> pa.Table:
-        pieces = Pieces(own["text"].to_pylist())
-        keys = np.unique(pieces.bands)
-        number = own["shard"][0].as_py()
-        return table(SENT, [(bucket, number, keys[part].tobytes(), None, None, None, None) for bucket, part in by_bucket(keys, shards)])
+        keys, texts, _ = Pieces(own["text"].to_pylist()).keyed_texts()
+        number, heads, tails = own["shard"][0].as_py(), (keys >> np.uint64(32)).astype(np.uint32), texts.astype(np.uint32)
+        return table(KEYS, [(bucket, number, heads[part].tobytes(), tails[part].tobytes()) for bucket, part in by_bucket(keys, shards)])
 
     def send_pieces(own: pa.Table, heard: pa.Table) -> pa.Table:
         if not own.num_rows:
             return table(PIECES, [])
-        pieces, ids = Pieces(own["text"].to_pylist()), own["doc_id"].to_pylist()
+        pieces, ids = Pieces(own["text"].to_pylist()), own["doc_id"].to_numpy()
         doc = np.array(pieces.doc, dtype=np.int64)
-        # Keys of several documents here, and those that other shards have.
-        keys = pieces.bands.ravel()
-        order = np.lexsort((np.repeat(doc, BANDS), keys))
-        same = (keys[order[1:]] == keys[order[:-1]]) & (np.repeat(doc, BANDS)[order[1:]] != np.repeat(doc, BANDS)[order[:-1]])
-        wanted = np.unique(np.concatenate([keys[order[1:]][same], *(np.frombuffer(data, dtype=np.uint64) for data in heard["data"].to_pylist())]))
-        shared = np.isin(pieces.bands, wanted)
-        texts, bands = pieces.texts.view(np.int64), pieces.bands.view(np.int64)
-        sent, known = [], set()
-        for i in np.flatnonzero(shared.any(axis=1)).tolist():
-            text, size = int(texts[i]), pieces.size[i]
-            sent.append((text, None, ids[pieces.doc[i]], pieces.first[i], size, None))
-            if text not in known:  # equal pieces are compared once
-                known.add(text)
-                shingles = pieces.shingles[pieces.ends[i] - size + REACH - 1 : pieces.ends[i]].tobytes()
-                sent += [(text, band, None, None, None, shingles) for band in bands[i][shared[i]].tolist()]
-        return table(PIECES, sent)
-
-    keys = dealt.groupBy("shard").applyInArrow(send_keys, SENT_SCHEMA)
-    heard = keys.groupBy("bucket").applyInArrow(match_keys, NOTES_SCHEMA)
+        keys, _, pair = pieces.keyed_texts()
+        # Keys of several documents or texts here, and those that other shards have.
+        key = np.cumsum(np.append(True, keys[1:] != keys[:-1])[: len(keys)]) - 1
+        least, most = np.full(len(keys), LAST), np.full(len(keys), -1)
+        np.minimum.at(least, key[pair], doc[:, None])
+        np.maximum.at(most, key[pair], doc[:, None])
+        shared, several = (least != most)[key], (np.bincount(key, minlength=len(keys)) > 1)[key]
+        parts = dict(by_bucket(keys, shards))
+        for bucket, places, differ in zip(*(heard[name].to_pylist() for name in ("bucket", "places", "several")), strict=True):
+            found = parts[bucket][np.frombuffer(places, dtype=np.int32)]
+            shared[found] = True
+            several[found] |= np.frombuffer(differ, dtype=bool)
+        held = np.flatnonzero(shared[pair].any(axis=1))
+        texts, first, size = pieces.texts.view(np.int64), np.array(pieces.first, dtype=np.int64), np.array(pieces.size, dtype=np.int64)
+        columns = {"text": texts[held], "doc_id": ids[doc[held]], "first_word": first[held], "words": size[held]}
+        places = pa.table([columns.get(name, pa.nulls(len(held), kind)) for name, kind in PIECES.items()], names=list(PIECES))
+        # Only under keys of several texts is anything to compare, and equal pieces are compared once.
+        compared = held[(shared & several)[pair[held]].any(axis=1)]
+        compared = compared[np.unique(texts[compared], return_index=True)[1]]
+        sent, wanted = [], shared & several
+        for i in compared.tolist():
+            shingles = pieces.shingles[pieces.ends[i] - size[i] + REACH - 1 : pieces.ends[i]].tobytes()
+            bands = pieces.bands[i][wanted[pair[i]]].view(np.int64)
+            sent += [(int(texts[i]), band, None, None, None, shingles) for band in bands.tolist()]
+        return pa.concat_tables([places, table(PIECES, sent)])
+
+    keys = dealt.groupBy("shard").applyInArrow(send_keys, KEYS_SCHEMA)
+    heard = keys.groupBy("bucket").applyInArrow(match_texts, HEARD_SCHEMA)
     pieces = stored(dealt.groupBy("shard").cogroup(heard.groupBy("shard")).applyInArrow(send_pieces, PIECES_SCHEMA), "shared-pieces")
 
     compared = pieces.where("band is not null").groupBy("band", "text").agg(F.first("shingles").alias("shingles"))
-    # Only keys with several texts have anything to compare.
-    several = compared.groupBy("band").count().where("count > 1").select("band")
-    links = compared.join(several, "band").groupBy("band").applyInArrow(similar_texts, "one long, other long")
+    links = compared.groupBy("band").applyInArrow(similar_texts, "one long, other long")
     groups = connected(links).withColumnRenamed("node", "text")
     places = pieces.where("doc_id is not null").join(groups, "text", "left").select(
         F.coalesce("component", "text").alias("passage"), "doc_id", "first_word", "words"

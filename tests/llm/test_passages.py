@@ -67,3 +67,11 @@ def test_links_join_the_same_groups_as_all_similar_pairs():
     found = list(zip(links["one"].to_pylist(), links["other"].to_pylist(), strict=True))
     assert set(found) <= set(pairs) and len(found) < 200
     assert groups(found) == groups(pairs)
+
+
+def test_shards_hear_which_keys_stand_for_several_texts():
+    sent = [([5, 7, 9], [1, 1, 1]), ([5, 7, 8], [1, 2, 3]), ([6, 6], [1, 2])]
+    rows = [(3, shard, *(np.array(part, dtype=np.uint32).tobytes() for part in parts)) for shard, parts in enumerate(sent)]
+    heard = passages.match_texts(passages.table(passages.KEYS, rows)).to_pylist()
+    found = {r["shard"]: (np.frombuffer(r["places"], np.int32).tolist(), np.frombuffer(r["several"], bool).tolist()) for r in heard}
+    assert found == {0: ([0, 1], [False, True]), 1: ([0, 1], [False, True])} and {r["bucket"] for r in heard} == {3}
