@@ -137,6 +137,18 @@ def test_recommender_run_quality_bar(spark, sf_small):
         assert chosen[0].test_rmse < base
 
 
+def test_workflow_splits_the_ratings_once(spark, sf_small, monkeypatch):
+    plans = []
+
+    def search(spark, train, validation, test, blocks=None):
+        plans.extend(part._jdf.queryExecution().executedPlan().toString() for part in (train, validation, test))
+        return None, []
+
+    monkeypatch.setattr(P, "_search_and_test", search)
+    P.recommender_run(spark, sf_small)
+    assert len(plans) == 6 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_workflow_from_csv_files(spark, sf_small, tmp_path):
     for table, file, columns in (
         ("movies", "movies.csv", ["movie_id", "title", "genres"]),
