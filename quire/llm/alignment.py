@@ -6,7 +6,8 @@ of an interval outwards, a bisect looks for an end that both have, and either
 side is searched on its own; an interval without such an end is a group.
 
 A space after a visible character starts a token in both, so texts are
-aligned word by word, and a word seen before is looked up.
+aligned word by word, and a word seen before is looked up.  The new words of a text
+are encoded together.
 """
 
 from __future__ import annotations
@@ -56,6 +57,9 @@ def shared_groups(one: list[int], other: list[int]) -> list[tuple[int, int, int,
     groups, open_intervals = [], [(0, len(one), 0, len(other))]
     while open_intervals:
         low, high, other_low, other_high = open_intervals.pop()
+        if high - low == 1 or other_high - other_low == 1:
+            groups.append((low, high, other_low, other_high))
+            continue
         middle = (low + high - 1) // 2
         for at in chain(range(middle, high - 1), range(middle - 1, low - 1, -1)):
             end = one[at]
@@ -76,47 +80,73 @@ class AlignedWords(dict):
     """
 
     def __init__(self, byte_bpe: str, piece_model: bytes):
+        from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         super().__init__()
         self.first = Tokenizer.from_str(byte_bpe)
         self.first.encode_special_tokens = True  # their strings in a text are plain text
         letters = {chr(letter): byte for byte, letter in byte_letters().items()}
-        self.first_bytes = {n: bytes(letters.get(c, 0) for c in token) for token, n in self.first.get_vocab().items()}
+        tokens = {n: token for token, n in self.first.get_vocab().items()}
+        self.first_bytes = [bytes(letters.get(c, 0) for c in tokens.get(n, "")) for n in range(max(tokens) + 1)]
         self.second = vocabulary(piece_model)
+        self.second_encoder = SentencePieceProcessor(model_proto=piece_model)
         self.letters = {byte: letter for letter, byte in letters.items()}
-        self.names = [str(n) for n in range(max(*self.first_bytes, len(self.second.surfaces)) + 1)]
 
-    def both_ids(self, word: str) -> tuple[list[int], list[int]]:
-        """The ids of a word by either tokenizer."""
+    def first_ids(self, word: str) -> list[int]:
         if LETTERS.fullmatch(word):  # not cut any further before merging
-            first = self.first.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
-            return [token.id for token in first], self.second.chunk_ids(word)
-        return self.first.encode(word, add_special_tokens=False).ids, np.frombuffer(self.second.part_ids(word), dtype=np.int32).tolist()
+            letters = word.replace(" ", self.letters[32]) if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+            return [token.id for token in self.first.model.tokenize(letters)]
+        return self.first.encode(word, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Align the new ones of ``words``; odd and long ones are left to lookups.
+
+        The second tokenizer puts a space in front.  It is the word's own, or a token by itself before a line end.
+        """
+        new = {word for word in words if word not in self}
+        spaced = [word for word in new if word[0] == " " and 1 < len(word) <= CACHED_LENGTH]
+        lines = [word for word in new if word[0] == "\n" and len(word) <= CACHED_LENGTH]
+        found = self.second_encoder.encode([word[1:] for word in spaced] + lines, num_threads=1)
+        for word, others in zip(spaced, found):
+            self[word] = self.aligned(word, self.first_ids(word), others)
+        for word, others in zip(lines, found[len(spaced) :]):
+            self[word] = self.aligned(word, self.first_ids(word), others[1:])
 
     def __missing__(self, word: str) -> tuple[str, bytes, int] | None:
-        ids, others = self.both_ids(word)
-        parts, other_parts = [self.first_bytes[n] for n in ids], [self.second.surfaces[n] for n in others]
-        found = None
-        if parts == other_parts and b"".join(parts) == word.encode():
-            # Both cut the word alike, so every token is a group with its like.
-            names = [f"{one}|{other}" for one, other in zip(ids, others)]
-            found = ";".join(names), array("q", [one << 32 | other for one, other in zip(ids, others)]).tobytes(), len(ids)
-        elif b"".join(parts) == b"".join(other_parts) == word.encode():
-            groups, links, name = [], [], self.names.__getitem__
-            ends, other_ends = list(accumulate(map(len, parts))), list(accumulate(map(len, other_parts)))
-            for low, high, other_low, other_high in shared_groups(ends, other_ends):
-                groups.append(f"{','.join(map(name, ids[low:high]))}|{','.join(map(name, others[other_low:other_high]))}")
-                while low < high:
-                    links.append(ids[low] << 32 | others[other_low])
-                    # The token that ends first makes room; both do at the end of the group.
-                    end, other_end = ends[low], other_ends[other_low]
-                    low, other_low = low + (end <= other_end), other_low + (other_end <= end)
-            found = ";".join(groups), array("q", links).tobytes(), len(ids)
+        others = np.frombuffer(self.second.part_ids(word), dtype=np.int32).tolist()
+        found = self.aligned(word, self.first_ids(word), others)
         if len(word) <= CACHED_LENGTH:
             self[word] = found
         return found
 
+    def aligned(self, word: str, ids: list[int], others: list[int]) -> tuple[str, bytes, int] | None:
+        """The entry of a word with these ids by either tokenizer."""
+        parts, other_parts = list(map(self.first_bytes.__getitem__, ids)), list(map(self.second.surfaces.__getitem__, others))
+        if not b"".join(parts) == b"".join(other_parts) == word.encode():
+            return None
+        if parts == other_parts:
+            # Both cut the word alike, so every token is a group with its like.
+            groups, links = [f"{one}|{other}" for one, other in zip(ids, others)], [one << 32 | other for one, other in zip(ids, others)]
+            return ";".join(groups), array("q", links).tobytes(), len(ids)
+        groups, links = [], []
+        ends, other_ends = list(accumulate(map(len, parts))), list(accumulate(map(len, other_parts)))
+        for low, high, other_low, other_high in shared_groups(ends, other_ends):
+            one, other = ids[low], others[other_low]
+            links.append(one << 32 | other)
+            if high - low == other_high - other_low == 1:
+                groups.append(f"{one}|{other}")
+                continue
+            groups.append(f"{','.join(map(str, ids[low:high]))}|{','.join(map(str, others[other_low:other_high]))}")
+            # Inside a group no ends are equal, and each of them starts one more overlap.
+            while low < high - 1 or other_low < other_high - 1:
+                if ends[low] < other_ends[other_low]:
+                    low += 1
+                else:
+                    other_low += 1
+                links.append(ids[low] << 32 | others[other_low])
+        return ";".join(groups), array("q", links).tobytes(), len(ids)
+
     def align(self, text: str) -> dict:
         """The columns of ``ALIGNED`` for one text; it has no tokens if either tokenizer changes it."""
         groups, links, n_a = [], [], 0
@@ -125,7 +155,9 @@ class AlignedWords(dict):
                 # Words seen early are the frequent ones; the later half goes.
                 for word in list(self)[CACHED_WORDS // 2 :]:
                     del self[word]
-            found = list(map(self.__getitem__, WORDS.findall(block)))
+            words = WORDS.findall(block)
+            self.learn(words)
+            found = list(map(self.__getitem__, words))
             if None in found:
                 return {"n_a": 0, "n_b": 0, "n_groups": 0, "groups": "", "links": np.empty(0, np.int64)}
             groups.append(";".join([word[0] for word in found]))

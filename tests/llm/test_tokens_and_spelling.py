@@ -134,6 +134,21 @@ def test_alignment_equals_brute_force():
     assert aligned.align("a▁b")["n_a"] == aligned.align("")["n_groups"] == 0
 
 
+@needs_tokenizers
+def test_new_words_of_a_text_are_encoded_together(monkeypatch):
+    texts = [*filter(None, some_texts(400)), "two new\nwords, then\n\nanother one\n"]
+    one_by_one, together = (alignment.AlignedWords(alignment.read_byte_bpe(), pieces.read_model()) for _ in range(2))
+    calls = []
+    monkeypatch.setattr(one_by_one, "learn", lambda words: None)
+    monkeypatch.setattr(together.second, "part_ids", lambda part, encode=together.second.part_ids: calls.append(part) or encode(part))
+    for text in texts:
+        calls.clear()
+        found, late = together.align(text), list(calls)
+        want = one_by_one.align(text)
+        assert found.pop("links").tolist() == want.pop("links").tolist() and found == want, text
+    assert late == [","] and dict(together) == dict(one_by_one)
+
+
 @needs_tokenizers
 def test_aligned_texts_leave_in_small_batches(spark):
     align = alignment.aligner(alignment.read_byte_bpe(), pieces.read_model()).func
